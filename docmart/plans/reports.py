@@ -130,3 +130,151 @@ def user_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         _reviews(spark, data_dir),
         _recommendations(spark, data_dir),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw collections, used by the tests.
+# Minutes are integer hundredths; means are rounded half away from zero.
+_H = (
+    "CASE WHEN {a} IS NULL OR {b} IS NULL THEN NULL ELSE sign(epoch_us({b}) - epoch_us({a}))"
+    " * ((abs(epoch_us({b}) - epoch_us({a})) + 300000) // 600000) END"
+)
+_DEC = "CAST(CAST({x} AS DECIMAL(18,0)) * 0.01 AS DECIMAL({p},2))"
+_MEAN = "sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n}))"
+_DAY = "CAST(timezone('UTC', {t}) AS DATE)"
+
+DAILY_SESSION_SUMMARY_SQL = f"""
+SELECT {_DAY.format(t='start_time')} AS session_date, device, count(*)::BIGINT AS sessions,
+       count(DISTINCT user_id)::BIGINT AS distinct_users,
+       {_DEC.format(x='sum(h)', p=20)} AS total_minutes,
+       {_DEC.format(x=_MEAN.format(s='sum(h)', n='count(h)'), p=10)} AS avg_minutes
+FROM (SELECT *, {_H.format(a='start_time', b='end_time')} AS h FROM session_docs WHERE start_time IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+PAGE_POPULARITY_SQL = """
+SELECT p AS page_path, count(*)::BIGINT AS visits, count(DISTINCT session_id)::BIGINT AS sessions,
+       count(DISTINCT user_id)::BIGINT AS users
+FROM (SELECT session_id, user_id, unnest(pages_visited) AS p FROM session_docs)
+WHERE p IS NOT NULL GROUP BY p
+"""
+
+PURCHASE_FUNNEL_SQL = f"""
+SELECT {_DAY.format(t='start_time')} AS session_date, count(*)::BIGINT AS sessions,
+  count(*) FILTER (WHERE list_contains(actions, 'view_product'))::BIGINT AS viewed,
+  count(*) FILTER (WHERE list_contains(actions, 'view_product') AND list_contains(actions, 'add_to_cart'))::BIGINT AS carted,
+  count(*) FILTER (WHERE list_contains(actions, 'view_product') AND list_contains(actions, 'add_to_cart')
+                   AND list_contains(actions, 'checkout_started'))::BIGINT AS checkout,
+  count(*) FILTER (WHERE list_contains(actions, 'view_product') AND list_contains(actions, 'add_to_cart')
+                   AND list_contains(actions, 'checkout_started') AND list_contains(actions, 'purchase'))::BIGINT AS purchased
+FROM session_docs WHERE start_time IS NOT NULL GROUP BY 1
+"""
+
+PRODUCT_REVIEW_SUMMARY_SQL = f"""
+SELECT product_id, count(DISTINCT review_id)::BIGINT AS reviews,
+  count(DISTINCT review_id) FILTER (WHERE rating BETWEEN 1 AND 5)::BIGINT AS rated,
+  {_DEC.format(x=_MEAN.format(s='100 * sum(rating) FILTER (WHERE rating BETWEEN 1 AND 5)', n='count(rating) FILTER (WHERE rating BETWEEN 1 AND 5)'), p=10)}
+    AS mean_rating,
+  count(DISTINCT review_id) FILTER (WHERE moderation_status = 'approved')::BIGINT AS approved,
+  count(DISTINCT review_id) FILTER (WHERE moderation_status = 'rejected')::BIGINT AS rejected,
+  count(DISTINCT review_id) FILTER (WHERE moderation_status = 'pending')::BIGINT AS pending
+FROM (SELECT DISTINCT * FROM review_docs) WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+FLAG_OUTCOMES_SQL = """
+SELECT f AS flag_name, moderation_status, count(DISTINCT review_id)::BIGINT AS reviews
+FROM (SELECT review_id, moderation_status, unnest(flags) AS f FROM (SELECT DISTINCT * FROM review_docs))
+WHERE f IS NOT NULL GROUP BY f, moderation_status
+"""
+
+MODERATION_DAILY_STATUS_SQL = f"""
+SELECT {_DAY.format(t='submitted_at')} AS submitted_date, count(DISTINCT review_id)::BIGINT AS submitted,
+  count(DISTINCT review_id) FILTER (WHERE moderation_status = 'pending')::BIGINT AS pending,
+  count(DISTINCT review_id) FILTER (WHERE moderation_status = 'approved')::BIGINT AS approved,
+  count(DISTINCT review_id) FILTER (WHERE moderation_status = 'rejected')::BIGINT AS rejected,
+  count(DISTINCT review_id) FILTER (WHERE moderation_status IS NULL
+        OR moderation_status NOT IN ('pending', 'approved', 'rejected'))::BIGINT AS other
+FROM (SELECT DISTINCT * FROM review_docs) WHERE submitted_at IS NOT NULL GROUP BY 1
+"""
+
+ROLLING_7DAY_ACTIVE_USERS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, {_DAY.format(t='start_time')} AS day FROM session_docs
+           WHERE user_id IS NOT NULL AND start_time IS NOT NULL),
+spine AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT s.day AS activity_date,
+  (SELECT count(*) FROM d WHERE d.day = s.day)::BIGINT AS daily_users,
+  (SELECT count(DISTINCT user_id) FROM d WHERE d.day BETWEEN s.day - 6 AND s.day)::BIGINT AS active_users
+FROM spine s
+"""
+
+TIME_BETWEEN_SESSIONS_SQL = """
+SELECT user_id, session_id, start_time,
+  lag(session_id) OVER w AS previous_session_id,
+  CAST(trunc((epoch_us(start_time) - epoch_us(lag(start_time) OVER w)) / 1000000.0) AS BIGINT) AS gap_seconds
+FROM (SELECT DISTINCT user_id, session_id, start_time FROM session_docs
+      WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND start_time IS NOT NULL)
+WINDOW w AS (PARTITION BY user_id ORDER BY start_time, session_id)
+"""
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, date_trunc('week', {_DAY.format(t='start_time')})::DATE AS wk
+           FROM session_docs WHERE user_id IS NOT NULL AND start_time IS NOT NULL),
+c AS (SELECT user_id, min(wk) AS cohort_week FROM w GROUP BY user_id),
+n AS (SELECT cohort_week, count(*) AS cohort_users FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((w.wk - c.cohort_week) / 7 AS INTEGER) AS week_offset,
+       count(*)::BIGINT AS active_users, any_value(n.cohort_users)::BIGINT AS cohort_users
+FROM w JOIN c USING (user_id) JOIN n USING (cohort_week)
+GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_VIEWED_DAILY_SQL = f"""
+SELECT visit_date, rank::INTEGER AS rank, product_id, visits FROM (
+  SELECT visit_date, product_id, visits,
+         row_number() OVER (PARTITION BY visit_date ORDER BY visits DESC, product_id) AS rank
+  FROM (SELECT visit_date, substr(p, 11) AS product_id, count(*)::BIGINT AS visits
+        FROM (SELECT {_DAY.format(t='start_time')} AS visit_date, unnest(pages_visited) AS p
+              FROM session_docs WHERE start_time IS NOT NULL)
+        WHERE regexp_full_match(p, '/products/prod_[0-9]{{5}}') GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+
+_CURRENT_LISTS = """
+(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY user_id
+   ORDER BY last_updated DESC NULLS LAST) AS rn FROM recommendation_docs) WHERE rn = 1)
+"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+SELECT p AS product_id, count(DISTINCT user_id)::BIGINT AS users,
+       count(DISTINCT user_id) FILTER (WHERE pos = 1)::BIGINT AS first_place_users,
+       min(pos)::INTEGER AS best_position
+FROM (SELECT user_id, unnest(recommended_products) AS p,
+             generate_subscripts(recommended_products, 1) AS pos FROM {_CURRENT_LISTS})
+WHERE p IS NOT NULL GROUP BY p
+"""
+
+DUPLICATE_REVIEW_GROUPS_SQL = """
+SELECT norm_text, count(DISTINCT review_id)::BIGINT AS reviews, count(DISTINCT user_id)::BIGINT AS users,
+       min(submitted_at) AS first_submitted_at
+FROM (SELECT lower(trim(regexp_replace(review_text, '\\s+', ' ', 'g'))) AS norm_text, review_id, user_id,
+             submitted_at FROM review_docs)
+WHERE norm_text IS NOT NULL AND norm_text <> ''
+GROUP BY norm_text HAVING count(DISTINCT review_id) >= 2
+"""
+
+PAGE_TRANSITIONS_SQL = """
+SELECT f AS from_page, t AS to_page, count(*)::BIGINT AS transitions, count(DISTINCT session_id)::BIGINT AS sessions
+FROM (SELECT session_id, pages_visited[i] AS f, pages_visited[i + 1] AS t
+      FROM (SELECT session_id, pages_visited, unnest(range(1, len(pages_visited))) AS i
+            FROM session_docs WHERE len(pages_visited) >= 2))
+WHERE f IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2
+"""
+
+MERGE_OVERLAPPING_SESSIONS_SQL = """
+WITH s AS (SELECT user_id, session_id, start_time AS s, greatest(start_time, end_time) AS e
+           FROM session_docs WHERE user_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL),
+r AS (SELECT *, max(e) OVER (PARTITION BY user_id ORDER BY s, e, session_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM s),
+m AS (SELECT *, sum(CASE WHEN reach IS NULL OR epoch_us(s) - epoch_us(reach) > 1800000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY s, e, session_id ROWS UNBOUNDED PRECEDING) AS v FROM r)
+SELECT user_id, min(s) AS visit_start, max(e) AS visit_end, count(DISTINCT session_id)::BIGINT AS sessions
+FROM m GROUP BY user_id, v
+"""

@@ -278,3 +278,38 @@ m AS (SELECT *, sum(CASE WHEN reach IS NULL OR epoch_us(s) - epoch_us(reach) > 1
 SELECT user_id, min(s) AS visit_start, max(e) AS visit_end, count(DISTINCT session_id)::BIGINT AS sessions
 FROM m GROUP BY user_id, v
 """
+
+
+def approx_distinct_pages_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct pages per user (HyperLogLog, within 10%)."""
+    from docmart.operators import approx
+
+    return approx.approx_distinct_pages_per_user(_sessions(spark, data_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and estimated distinct users per day (within 5%)."""
+    from docmart.operators import approx
+
+    return approx.approx_daily_active_users(_sessions(spark, data_dir))
+
+
+def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile resolution time per issue type."""
+    from docmart.operators import approx
+
+    return approx.approx_resolution_percentiles(_tickets(spark, data_dir))
+
+
+def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages with at least one percent of all page visits."""
+    from docmart.operators import approx
+
+    return approx.approx_top_pages(_sessions(spark, data_dir))
+
+
+def page_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stationary importance of each page in the page-transition graph."""
+    from docmart.operators import graph
+
+    return graph.page_rank(reports.page_transitions(_sessions(spark, data_dir)))

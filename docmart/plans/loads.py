@@ -466,3 +466,91 @@ def upsert_recommendations(
         F.size(F.filter("recommended_products", lambda p: p.isNotNull())), F.lit(0)
     ).cast("int")
     return current.select("user_id", "last_updated", "recommended_products", count.alias("product_count"))
+
+
+def export_documents_json(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the five collections as JSON Lines folders and verify the read-back."""
+    from docmart.sources.exports import round_trip_mismatches, write_collection_json
+
+    root = (target or work_dir(spark, "json-export")).rstrip("/")
+    parts = []
+    for name, docs in read_all(spark, data_dir).items():
+        path = f"{root}/{name}"
+        write_collection_json(docs, path)
+        rows = docs.agg(F.count(F.lit(1)).cast("long").alias("v")).select(
+            F.lit(name).alias("collection"), F.lit("rows").alias("m"), "v"
+        )
+        mismatches = round_trip_mismatches(spark, docs, path, name).select(
+            F.lit(name).alias("collection"), F.lit("mismatched").alias("m"), F.col("mismatched_rows").alias("v")
+        )
+        parts.extend([rows, mismatches])
+    return _union(parts).groupBy("collection").agg(
+        F.sum(F.when(F.col("m") == "rows", F.col("v"))).cast("long").alias("rows_written"),
+        F.sum(F.when(F.col("m") == "mismatched", F.col("v"))).cast("long").alias("mismatched_rows"),
+    )
+
+
+def cluster_tables_by_key(
+    spark: SparkSession, data_dir: str, location: str | None = None, buckets: int = 8
+) -> DataFrame:
+    """Store the ten tables bucketed, sorted and partitioned for keyed access.
+
+    Returns each stored table's layout and row count, read from the catalog.
+    """
+    from docmart.sources.exports import LAYOUTS, write_clustered
+
+    root = (location or work_dir(spark, "clustered")).rstrip("/")
+    database = "docmart_clustered"
+    saved = write_clustered(spark, build_tables(read_all(spark, data_dir)), root, database, buckets)
+    parts = []
+    for full in saved:
+        name = full.split(".", 1)[1]
+        bucket_cols, sort_cols, part_cols = LAYOUTS[name]
+        layout = (
+            f"bucketed {buckets} by {','.join(bucket_cols) or '-'}; sorted by {','.join(sort_cols)}; "
+            f"partitioned by {','.join(part_cols) or '-'}"
+        )
+        parts.append(
+            spark.table(full).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("table_name"), F.lit(layout).alias("layout"), "rows"
+            )
+        )
+    return _union(parts)
+
+
+def export_to_relational_db(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Copy the ten tables into a relational database, parents before children.
+
+    With no ``url`` the target is an embedded Derby database in the job's
+    work folder (in-process, for a single machine); on a cluster, pass the
+    URL of a shared database such as PostgreSQL. The tables copied are the
+    published run of ``reload_with_quarantine`` over ``data_dir``.
+    """
+    from docmart.sources.exports import write_jdbc
+
+    root = work_dir(spark, "relational")
+    run_reload_with_quarantine(spark, data_dir, root).collect()
+    tables = read_published_tables(spark, root, list(TABLE_ORDER))
+    if url is None:
+        url = f"jdbc:derby:{root.replace('file:', '')}/derby;create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "numPartitions": "1"}
+    props = dict(properties or {})
+    write_jdbc(tables, url, props)
+    parts = []
+    for name in TABLE_ORDER:
+        copied = spark.read.jdbc(url, name, properties=props)
+        for label, frame in (("source", tables[name]), ("database", copied)):
+            parts.append(
+                frame.agg(F.count(F.lit(1)).alias("v")).select(
+                    F.lit(name).alias("table_name"), F.lit(label).alias("m"), "v"
+                )
+            )
+    return _union(parts).groupBy("table_name").agg(
+        F.sum(F.when(F.col("m") == "source", F.col("v"))).cast("long").alias("rows_source"),
+        F.sum(F.when(F.col("m") == "database", F.col("v"))).cast("long").alias("rows_in_database"),
+    )

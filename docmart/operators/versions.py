@@ -28,12 +28,17 @@ def _latest(docs: DataFrame, key: str, order: list[F.Column]) -> DataFrame:
 def current_tickets(ticket_docs: DataFrame) -> DataFrame:
     """One row per ticket_id: the version with the latest updated_at.
 
-    Ties go to the version with more messages (a NULL thread counts 0).
+    Ties go to the version with more messages (a NULL thread counts 0),
+    then to the greater status, issue type, user and creation time.
     """
     order = [
         F.col("updated_at").isNotNull(),
         F.col("updated_at"),
         F.coalesce(F.size("messages"), F.lit(0)),
+        F.col("status"),
+        F.col("issue_type"),
+        F.col("user_id"),
+        F.col("created_at"),
     ]
     return _latest(ticket_docs, "ticket_id", order)
 

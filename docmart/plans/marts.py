@@ -82,11 +82,13 @@ GROUP BY status, issue_type
 
 SUPPORT_EFFICIENCY_MART_SQL = SUPPORT_EFFICIENCY_OVER_TICKETS_SQL.format(tickets="ticket_docs")
 
-# Current version per ticket: latest updated_at (NULL oldest), then most messages.
+# Current version per ticket: latest updated_at (NULL oldest), then most messages,
+# then the greater status, issue type, user and creation time.
 CURRENT_TICKETS_SQL = """
 (SELECT * EXCLUDE (rn) FROM (
    SELECT *, row_number() OVER (PARTITION BY ticket_id
-     ORDER BY updated_at DESC NULLS LAST, coalesce(len(messages), 0) DESC) AS rn
+     ORDER BY updated_at DESC NULLS LAST, coalesce(len(messages), 0) DESC, status DESC NULLS LAST,
+              issue_type DESC NULLS LAST, user_id DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
    FROM ticket_docs) WHERE rn = 1)
 """
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +32,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20)
                 total, first = 0, i
             total += n
         yield batch.slice(first)
+
+
+SIEVE_MASK = (1 << 20) - 1
+
+
+def sieve(keys: DataFrame, column: str) -> np.ndarray:
+    """A table of fixed size that says by the low bits of a key whether it may be in ``column``.
+
+    Nothing that is there is missed; what else passes must be dropped by a join. It saves
+    shuffling rows without a partner, however many keys there are: 2**20 rows reach the
+    driver at most.
+    """
+    table = np.zeros(SIEVE_MASK + 1, dtype=bool)
+    bits = F.col(column).bitwiseAND(F.lit(SIEVE_MASK)).cast("int")
+    table[[r[0] for r in keys.select(bits).distinct().collect()]] = True
+    return table

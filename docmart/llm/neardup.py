@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.llm.components import connected_components, stored
-from docmart.llm.documents import slices
+from docmart.llm.documents import SIEVE_MASK, sieve, slices
 from docmart.llm.wordhash import Words, combine, mix, scan_words
 from docmart.session import work_dir
 
 WIDTH = 5  #: words in a shingle
 BANDS, ROWS = 40, 5  #: at a similarity of 0.75, 2 in 100,000 pairs share no band
 _HASHES = BANDS * ROWS // 2
-_NEIGHBOURS = 32  # members compared with each other in bands that stay open
+_FEW, _MANY = 2, 32  # neighbours compared in bands that still hold several components
+_MARGIN = 0.17  # five standard errors of the similarity that 200 signature values suggest
 
 
 def _shingles(words: Words) -> list[np.ndarray]:
@@ -48,8 +49,8 @@ _FACTORS = (_SEEDS[:_HASHES] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _TERMS = (_SEEDS[_HASHES:] >> np.uint64(32)).astype(np.uint32)
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """Band keys of each non-empty set: one row per set, one column per band."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys, and the low byte of every signature value, of each non-empty set by row."""
     firsts = np.cumsum([0, *map(len, sets[:-1])])
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     signature = np.empty((2 * _HASHES, len(sets)), dtype=np.uint64)
@@ -61,14 +62,14 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * np.ones(len(sets), dtype=np.uint64)
     for j in range(ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, j])
-    return keys.T.view(np.int64)
+    return keys.T.view(np.int64), signature.T.astype(np.uint8)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = _shingles(scan_words(batch.column("text")))
         full = [i for i, s in enumerate(sets) if len(s)]
-        keys = iter(band_keys([sets[i] for i in full]) if full else ())
+        keys, marks = map(iter, signatures([sets[i] for i in full]) if full else ((), ()))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -76,8 +77,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([len(s) for s in sets], type=pa.int64()),
                 pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], type=pa.binary()),
                 pa.array([next(keys) if len(s) else None for s in sets], type=pa.list_(pa.int64())),
+                pa.array([next(marks).tobytes() if len(s) else None for s in sets], type=pa.binary()),
             ],
-            names=["doc_id", "text_key", "n_shingles", "set_key", "bands"],
+            names=["doc_id", "text_key", "n_shingles", "set_key", "bands", "marks"],
         )
 
 
@@ -109,29 +111,47 @@ def _with_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair rows of a band that belong to different components, up to some rows apart."""
-    names = ["key", "node", "component"]
-    kept = None
-    for batch in batches:
-        columns = [batch.column(n).to_numpy() for n in names]
-        if kept is not None:
-            columns = [np.concatenate(c) for c in zip(kept, columns)]
-        old = 0 if kept is None else len(kept[0])
-        keys, nodes, components = columns
-        for apart in range(1, min(_NEIGHBOURS, len(keys) - 1) + 1):
-            same = keys[apart:] == keys[:-apart]
-            if not same.any():
-                break
-            same &= components[apart:] != components[:-apart]
-            same[: max(0, old - apart)] = False
-            a, b = nodes[:-apart][same], nodes[apart:][same]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-        kept = [c[-_NEIGHBOURS:] for c in columns]
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_neighbours(reach: int):
+    """Pair rows of a band that belong to different components, up to ``reach`` rows apart."""
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            columns = [batch.column(n).to_numpy() for n in ("key", "node", "component")]
+            old = 0 if kept is None else len(kept[0])
+            keys, nodes, components = map(np.concatenate, zip(kept, columns)) if old else columns
+            for apart in range(1, min(reach, len(keys) - 1) + 1):
+                same = keys[apart:] == keys[:-apart]
+                if not same.any():
+                    break
+                same &= components[apart:] != components[:-apart]
+                same[: max(0, old - apart)] = False
+                a, b = nodes[:-apart][same], nodes[apart:][same]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"]
+                )
+            kept = [c[-reach:] for c in (keys, nodes, components)]
+
+    return pair
+
+
+def _likely(least: float):
+    """Keep pairs whose signatures agree in enough values to be worth a full comparison."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8) for c in ("marks_a", "marks_b"))
+                alike = (a == b).reshape(batch.num_rows, -1).mean(axis=1)
+                yield batch.select(["a", "b"]).filter(pa.array(alike >= least))
+
+    return choose
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are alike enough, counted exactly."""
+    marks = lambda end: nodes.select(F.col("node").alias(end), F.col("marks").alias(f"marks_{end}"))
+    pairs = pairs.join(marks("a"), "a").join(marks("b"), "b").mapInArrow(_likely(percent / 100 - _MARGIN), "a long, b long")
     of = lambda end: sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     sizes = F.size("set_a") + F.size("set_b")
@@ -159,7 +179,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketches = stored(
         keyed.mapInArrow(
-            _sketch, "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"
+            _sketch, "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>, marks binary"
         ),
         folder, "sketches",
     )
@@ -171,6 +191,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             F.min("doc_id").alias("first_id"),
             F.min(F.struct("doc_id", "text_key")).alias("source"),
             F.any_value("bands").alias("bands"),
+            F.any_value("marks").alias("marks"),
         )
         .withColumn("node", F.monotonically_increasing_id()),
         folder, "nodes",
@@ -187,17 +208,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         nodes.join(members, "node").select("node", F.col("source.doc_id").alias("id"), F.col("source.text_key").alias("key")),
         folder, "wanted",
     )
-    texts = keyed.join(wanted, keyed.doc_id.eqNullSafe(wanted.id) & (keyed.text_key == wanted.key))
+    partners = sieve(wanted, "key")
+    may_match = F.arrow_udf(lambda keys: pa.array(partners[keys.to_numpy() & SIEVE_MASK]), "boolean")
+    texts = keyed.where(may_match("text_key")).join(wanted, keyed.doc_id.eqNullSafe(wanted.id) & (keyed.text_key == wanted.key))
     sets = stored(
         texts.dropDuplicates(["node"]).select("node", "text").mapInArrow(_full_sets, "node long, shingles array<long>"),
         folder, "sets",
     )
     pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), folder, "pairs-0")
-    links = stored(_confirmed(pairs, sets, percent), folder, "links-0")
-    tested, step = pairs, 0
+    links = stored(_confirmed(pairs, nodes, sets, percent), folder, "links-0")
+    tested, groups, step, reach = pairs, None, 0, _FEW
     while True:
         step += 1
-        groups = stored(connected_components(spark, links), folder, f"groups-{step}")
+        groups = groups or stored(connected_components(spark, links), folder, f"groups-{step}")
         component = F.coalesce("component", "node").alias("component")
         labelled = (
             met.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -208,14 +231,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         order = ["key", F.xxhash64("node", F.lit(step))]
         more = (
             unsettled.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(_with_neighbours, "a long, b long").distinct()
+            .mapInArrow(_with_neighbours(reach), "a long, b long").distinct()
             .join(tested, ["a", "b"], "left_anti")
         )
         more = stored(more, folder, f"pairs-{step}")
-        new = stored(_confirmed(more, sets, percent), folder, f"links-{step}")
-        if new.isEmpty():
+        new = stored(_confirmed(more, nodes, sets, percent), folder, f"links-{step}")
+        tested = tested.union(more)
+        if not new.isEmpty():
+            links, groups = links.union(new), None
+        elif reach == _MANY:
             break
-        links, tested = links.union(new), tested.union(more)
+        else:
+            reach = _MANY
     named = nodes.join(groups, "node", "left").select("set_key", "first_id", F.coalesce("component", "node").alias("group"))
     smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     found = named.join(smallest, "group").select("set_key", "component_id")

@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.llm.components import stored
-from docmart.llm.documents import slices
+from docmart.llm.documents import SIEVE_MASK, sieve, slices
 from docmart.llm.wordhash import NOT_ALPHANUMERIC, hash_words, scan_words
 from docmart.session import work_dir
 
 KINDS = ("email", "ip", "card", "phone")
 _REACH = 200  # characters around an identifier in which terms are looked for
 _TERMS = 8  # terms taken on each side
-_FILTER_BITS = 20  # size of the filter over candidate terms, whatever their number
 
 # Runs that can't begin a match are consumed whole, so no text is scanned twice.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
@@ -106,15 +105,12 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     A filter of fixed size keeps nearly all other words from being counted; those that
     slip through are dropped by the join.
     """
-    mask = (1 << _FILTER_BITS) - 1
-    wanted = np.zeros(mask + 1, dtype=bool)
-    bits = F.col("term").bitwiseAND(F.lit(mask)).cast("int")
-    wanted[[r[0] for r in terms.select(bits).distinct().collect()]] = True  # 2**20 rows at most
+    wanted = sieve(terms, "term")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = scan_words(batch.column("text"), NOT_ALPHANUMERIC)
-            hits = np.flatnonzero(wanted[words.hashes & np.uint64(mask)])
+            hits = np.flatnonzero(wanted[words.hashes & np.uint64(SIEVE_MASK)])
             text = np.searchsorted(words.bounds, hits, side="right")
             found = np.unique(np.stack([text.astype(np.int64), words.hashes[hits].view(np.int64)]), axis=1)[1]
             if len(found):

@@ -178,10 +178,21 @@ def _prefix_cache(path: str) -> PieceCache:
     encoder, split = prefix_encoder(path), regex.compile(PATTERN)
 
     def encode_new(strings: list[str]) -> list[bytes]:
-        return [
-            array("I", [i for piece in split.findall(s) for i in encoder.encode(piece.encode())]).tobytes()
-            for s in strings
-        ]
+        found, before, last = {}, b"", array("I")
+        # in order, each string begins like the one before, and keeps that part of its table
+        for string in sorted(strings):
+            ids = array("I")
+            for piece in split.findall(string):
+                data, shared = piece.encode(), 0
+                for a, b in zip(before, data):
+                    if a != b:
+                        break
+                    shared += 1
+                del last[shared:]
+                ids.extend(encoder.read(encoder.extend(data, last)))
+                before = data
+            found[string] = ids.tobytes()
+        return [found[s] for s in strings]
 
     return PieceCache(encode_new)
 

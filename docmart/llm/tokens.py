@@ -17,7 +17,7 @@ from itertools import chain, islice
 
 _BREAK = re.compile(r" (?=\S)")
 _MARKS = ".,!?|*%$&#;:"
-_CACHED = 400_000
+_CACHED = 800_000
 _SEGMENT = 1 << 20
 
 
@@ -89,6 +89,16 @@ class PieceCache:
         return [b"".join(p if isinstance(p, bytes) else b"".join(map(get, p)) for p in parts) for parts in out]
 
 
+def _byte_symbols() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 bytes stand for themselves; the others follow from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def token_cache(path: str) -> PieceCache:
     """The encoder for one tokenizer file, kept for the life of a Python worker."""
@@ -98,8 +108,18 @@ def token_cache(path: str) -> PieceCache:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
+    model, symbols = tokenizer.model, _byte_symbols()
+
     def encode_new(strings: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        # letters after a space are one word to the tokenizer, so its model can take them directly
+        whole = {i for i, s in enumerate(strings) if s[0] == " " and s[1:].isalpha()}
+        rest = iter(tokenizer.encode_batch_fast([s for i, s in enumerate(strings) if i not in whole], add_special_tokens=False))
+        return [
+            array(
+                "I",
+                [t.id for t in model.tokenize(s.encode().decode("latin-1").translate(symbols))] if i in whole else next(rest).ids,
+            ).tobytes()
+            for i, s in enumerate(strings)
+        ]
 
     return PieceCache(encode_new)

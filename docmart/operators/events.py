@@ -18,6 +18,7 @@ STRING_FIELDS = ("event_id", "event_type", "details")
 # ISO-8601 date-time with a zone designator; seconds and fraction optional.
 _ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 _DIGITS = r"^-?\d{1,19}$"
+_MAX_MILLIS = 9_223_372_036_854_775  # beyond it, microseconds overflow a long
 
 REASONS = ("not_object", "no_event_id", "no_timestamp", "bad_timestamp", "no_event_type")
 
@@ -58,7 +59,7 @@ def decode_timestamp(value: Column) -> Column:
     return (
         F.when(kind == "STRING", _iso_to_timestamp(as_text))
         .when(kind.startswith("OBJECT") & (date_kind == "STRING"), _iso_to_timestamp(date_text))
-        .when(kind.startswith("OBJECT") & date_kind.startswith("OBJECT"), F.timestamp_millis(millis))
+        .when(kind.startswith("OBJECT") & date_kind.startswith("OBJECT"), F.timestamp_millis(F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), millis)))
     )
 
 
@@ -70,6 +71,8 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     ``invalid``; JSON null counts as missing) and ``<field>_raw``, the
     field's JSON text when it is present.
     """
+    # an object that repeats a member name is still an object; its last value counts
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(F.col("body"))
     staged = lines.select("*", v.alias("_v"))
     vcol = F.col("_v")

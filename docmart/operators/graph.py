@@ -69,4 +69,6 @@ def page_rank(
                 break
         else:
             ranks = updated.drop("_old")
+    else:
+        raise RuntimeError(f"page ranks did not settle in {max_iterations} steps")
     return ranks.select(F.col("page").alias("page_path"), "rank")

@@ -257,7 +257,7 @@ def top_products_viewed_daily(sessions: DataFrame, top: int = 10) -> DataFrame:
         sessions.where(F.col("start_time").isNotNull())
         .select(utc_date(F.col("start_time")).alias("visit_date"), F.explode("pages_visited").alias("p"))
         .where(F.col("p").rlike(PRODUCT_PAGE))
-        .select("visit_date", F.substring("p", len("/products/") + 1, 100).alias("product_id"))
+        .select("visit_date", F.substr("p", F.lit(len("/products/") + 1)).alias("product_id"))
     )
     counts = visits.groupBy("visit_date", "product_id").agg(F.count(F.lit(1)).alias("visits"))
     rank = F.row_number().over(

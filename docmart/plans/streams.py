@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docmart.session import work_dir
+from docmart.sources.collections import arrivals
 from docmart.streaming import events as event_stream
 from docmart.streaming import sessions as session_stream
 
@@ -15,7 +16,7 @@ def ingest_event_stream(spark: SparkSession, data_dir: str, root: str | None = N
     Returns the event table after all available records are processed.
     """
     ingest = event_stream.EventIngest(spark, root or work_dir(spark, "event-stream"))
-    ingest.run(data_dir, "event_lines.parquet")
+    ingest.run(*arrivals(spark, data_dir, "event_lines"))
     return ingest.kept()
 
 
@@ -23,7 +24,7 @@ def event_counts_5min_windows(spark: SparkSession, data_dir: str, root: str | No
     """Stream kept events into five-minute event-time window counts."""
     base = root or work_dir(spark, "event-windows")
     ingest = event_stream.EventIngest(spark, base)
-    ingest.run(data_dir, "event_lines.parquet")
+    ingest.run(*arrivals(spark, data_dir, "event_lines"))
     return event_stream.count_windows(ingest, base)
 
 
@@ -32,5 +33,5 @@ def incremental_user_activity_mart(
 ) -> DataFrame:
     """Keep the user activity mart current as session batches arrive."""
     mart = session_stream.IncrementalActivity(spark, root or work_dir(spark, "activity-stream"))
-    mart.run(data_dir, "session_docs.parquet")
+    mart.run(*arrivals(spark, data_dir, "session_docs"))
     return mart.current()

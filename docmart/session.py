@@ -8,54 +8,32 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_MASTERS = ("local",)
-
-
 def ensure_utc(spark: SparkSession) -> None:
     """Interpret and render timestamps in UTC, as the source data does."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _is_local(spark: SparkSession) -> bool:
-    master = spark.sparkContext.master or ""
-    return master.startswith(_LOCAL_MASTERS)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting one only in local mode.
+    """The shared checkpoint folder that ``spark.checkpoint.dir`` names.
 
-    On a cluster the folder must be shared storage named by the
-    ``spark.checkpoint.dir`` setting; a machine-local folder would lose data
-    with its executor, so an unset value is an error there.
+    Without that setting it is a folder under the warehouse, which is shared too.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage"
-            )
-        configured = tempfile.mkdtemp(prefix="docmart-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(configured or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

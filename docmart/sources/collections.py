@@ -19,6 +19,18 @@ def collection_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def arrivals(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern from which a stream reads a collection.
+
+    A collection is one file in ``data_dir`` or a folder of part files.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(collection_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return collection_path(data_dir, name), "*.parquet"
+    return data_dir, f"{name}.parquet"
+
+
 def read_collection(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one collection stored as Parquet under ``data_dir``."""
     ensure_utc(spark)

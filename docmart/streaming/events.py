@@ -154,7 +154,7 @@ def count_windows(ingest: EventIngest, root: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("events"), F.max("received_at").alias("last_received_at"))
 
     def merge(updated: DataFrame, batch_id: int) -> None:
-        current = _read_windows(spark, table)
+        current = _read_windows(spark, table, before=batch_id)
         keys = ["window_start", "event_type"]
         kept = current.join(updated.select(*keys), [current[k].eqNullSafe(updated[k]) for k in keys], "left_anti")
         merged = kept.unionByName(updated.select(*WINDOW_SCHEMA.fieldNames()))
@@ -173,8 +173,11 @@ def count_windows(ingest: EventIngest, root: str) -> DataFrame:
     return _read_windows(spark, table)
 
 
-def _read_windows(spark: SparkSession, table: str) -> DataFrame:
-    """The latest complete version of the window table (empty before any)."""
+def _read_windows(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The latest complete version of the window table (empty before any).
+
+    A batch that runs again starts from the version ``before`` it, not from its own.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(table)
@@ -187,6 +190,8 @@ def _read_windows(spark: SparkSession, table: str) -> DataFrame:
         if st.getPath().getName().startswith("version=")
         and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{st.getPath().getName()}/_SUCCESS"))
     )
+    if before is not None:
+        versions = [v for v in versions if int(v.removeprefix("version=")) < before]
     if not versions:
         return spark.createDataFrame([], WINDOW_SCHEMA)
     return spark.read.schema(WINDOW_SCHEMA).parquet(f"{table}/{versions[-1]}")

@@ -34,13 +34,14 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain. No links give no rows.
     """
     folder = work_dir(spark, "components")
-    links, before = links.where("a != b"), None
+    links = links.where("a != b")
     for step in range(100):
         links = stored(_stars(_stars(links, larger=True), larger=False), folder, f"links-{step}")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
+        # done when every node is tied to one root, and no root to another
+        roots = links.select(F.col("b").alias("a"), F.lit(True).alias("root")).distinct()
+        ties = links.groupBy("a").agg(F.count("*").alias("n")).join(roots, "a", "left")
+        if ties.where("n > 1 or root").isEmpty():
             break
-        before = state
     else:
         raise RuntimeError("components did not settle")
     roots = links.select(F.col("b").alias("node")).distinct()

@@ -215,19 +215,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         texts.dropDuplicates(["node"]).select("node", "text").mapInArrow(_full_sets, "node long, shingles array<long>"),
         folder, "sets",
     )
-    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), folder, "pairs-0")
+    # at first one leader for each document; bands that this leaves apart come later
+    pairs = stored(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), folder, "pairs-0")
     links = stored(_confirmed(pairs, nodes, sets, percent), folder, "links-0")
+    members = met.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
     tested, groups, step, reach = pairs, None, 0, _FEW
     while True:
         step += 1
         groups = groups or stored(connected_components(spark, links), folder, f"groups-{step}")
         component = F.coalesce("component", "node").alias("component")
-        labelled = (
-            met.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
-            .join(groups, "node", "left").select("key", "node", component)
-        )
+        labelled = members.join(groups, "node", "left").select("key", "node", component)
         several = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        unsettled = labelled.join(several.where("low < high").select("key"), "key", "left_semi")
+        # components only grow, so a band that holds one is settled for good
+        unsettled = stored(
+            labelled.join(several.where("low < high").select("key"), "key", "left_semi"), folder, f"unsettled-{step}"
+        )
+        members = unsettled.select("key", "node")
         order = ["key", F.xxhash64("node", F.lit(step))]
         more = (
             unsettled.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -163,6 +163,13 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int
     )
 
 
+def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of a leader and a member that no chain of links joins yet."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
+    pairs = met.select("a", "b").distinct().join(of("a"), "a", "left").join(of("b"), "b", "left")
+    return pairs.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -219,7 +226,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = stored(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), folder, "pairs-0")
     links = stored(_confirmed(pairs, nodes, sets, percent), folder, "links-0")
     members = met.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
-    tested, groups, step, reach = pairs, None, 0, _FEW
+    tested, groups, step = pairs, None, 0
     while True:
         step += 1
         groups = groups or stored(connected_components(spark, links), folder, f"groups-{step}")
@@ -231,12 +238,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             labelled.join(several.where("low < high").select("key"), "key", "left_semi"), folder, f"unsettled-{step}"
         )
         members = unsettled.select("key", "node")
+        # the other leaders, then a few neighbours, then many until that adds nothing
+        reach = (0, _FEW, _MANY)[min(step, 3) - 1]
         order = ["key", F.xxhash64("node", F.lit(step))]
-        more = (
-            unsettled.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(_with_neighbours(reach), "a long, b long").distinct()
-            .join(tested, ["a", "b"], "left_anti")
-        )
+        laid = unsettled.repartitionByRange(*order).sortWithinPartitions(*order)
+        more = laid.mapInArrow(_with_neighbours(reach), "a long, b long") if reach else _apart(met, groups)
+        more = more.distinct().join(tested, ["a", "b"], "left_anti")
         more = stored(more, folder, f"pairs-{step}")
         new = stored(_confirmed(more, nodes, sets, percent), folder, f"links-{step}")
         tested = tested.union(more)
@@ -244,8 +251,6 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             links, groups = links.union(new), None
         elif reach == _MANY:
             break
-        else:
-            reach = _MANY
     named = nodes.join(groups, "node", "left").select("set_key", "first_id", F.coalesce("component", "node").alias("group"))
     smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     found = named.join(smallest, "group").select("set_key", "component_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmart.llm.components import stored
 from docmart.llm.documents import read_documents
 from docmart.llm.neardup import drop_near_duplicates
 from docmart.llm.packing import pack_documents
@@ -20,7 +21,9 @@ from docmart.session import work_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return with_quality(docs).where("kept").select(docs.columns)
+    # stored first: pushed below the measures, the filter would compute them again and again
+    judged = stored(with_quality(docs), work_dir(spark, "quality"), "judged")
+    return judged.where("kept").select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

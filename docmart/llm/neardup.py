@@ -29,7 +29,7 @@ from docmart.session import work_dir
 WIDTH = 5  #: words in a shingle
 BANDS, ROWS = 40, 5  #: at a similarity of 0.75, 2 in 100,000 pairs share no band
 _HASHES = BANDS * ROWS // 2
-_FEW, _MANY = 2, 32  # neighbours compared in bands that still hold several components
+_FEW, _MANY = 4, 80  # neighbours compared in bands that still hold several components
 _MARGIN = 0.17  # five standard errors of the similarity that 200 signature values suggest
 
 
@@ -111,47 +111,64 @@ def _with_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _with_neighbours(reach: int):
-    """Pair rows of a band that belong to different components, up to ``reach`` rows apart."""
+def _marks(column: pa.Array) -> np.ndarray:
+    """One row of signature bytes for each document."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 2 * _HASHES)
+
+
+def _may_link(marks_a: np.ndarray, marks_b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs are worth a full comparison, by their signatures and the sizes of their sets."""
+    alike = (marks_a == marks_b).mean(axis=1) >= percent / 100 - _MARGIN
+    return alike & (100 * np.minimum(sizes_a, sizes_b) >= percent * np.maximum(sizes_a, sizes_b))
+
+
+def _with_neighbours(reach: int, percent: int):
+    """Pair likely rows of a band that belong to different components, up to ``reach`` rows apart."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
-            columns = [batch.column(n).to_numpy() for n in ("key", "node", "component")]
+            columns = [batch.column(n).to_numpy() for n in ("key", "node", "component", "n_shingles")] + [_marks(batch.column("marks"))]
             old = 0 if kept is None else len(kept[0])
-            keys, nodes, components = map(np.concatenate, zip(kept, columns)) if old else columns
+            keys, nodes, components, sizes, marks = map(np.concatenate, zip(kept, columns)) if old else columns
+            found = []
             for apart in range(1, min(reach, len(keys) - 1) + 1):
                 same = keys[apart:] == keys[:-apart]
                 if not same.any():
                     break
                 same &= components[apart:] != components[:-apart]
                 same[: max(0, old - apart)] = False
-                a, b = nodes[:-apart][same], nodes[apart:][same]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"]
-                )
-            kept = [c[-reach:] for c in (keys, nodes, components)]
+                first = np.flatnonzero(same)
+                second = first + apart
+                first = first[_may_link(marks[first], marks[second], sizes[first], sizes[second], percent)]
+                found.append(np.sort(np.stack([nodes[first], nodes[first + apart]]), axis=0))
+            if found:
+                # a pair meets in many bands
+                a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            kept = [c[-reach:] for c in (keys, nodes, components, sizes, marks)]
 
     return pair
 
 
-def _likely(least: float):
-    """Keep pairs whose signatures agree in enough values to be worth a full comparison."""
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are worth a full comparison."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8) for c in ("marks_a", "marks_b"))
-                alike = (a == b).reshape(batch.num_rows, -1).mean(axis=1)
-                yield batch.select(["a", "b"]).filter(pa.array(alike >= least))
+                marks = [_marks(batch.column(c)) for c in ("marks_a", "marks_b")]
+                sizes = [batch.column(c).to_numpy() for c in ("size_a", "size_b")]
+                yield batch.select(["a", "b"]).filter(pa.array(_may_link(*marks, *sizes, percent)))
 
-    return choose
+    of = lambda end: nodes.select(
+        F.col("node").alias(end), F.col("marks").alias(f"marks_{end}"), F.col("n_shingles").alias(f"size_{end}")
+    )
+    return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(choose, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are alike enough, counted exactly."""
-    marks = lambda end: nodes.select(F.col("node").alias(end), F.col("marks").alias(f"marks_{end}"))
-    pairs = pairs.join(marks("a"), "a").join(marks("b"), "b").mapInArrow(_likely(percent / 100 - _MARGIN), "a long, b long")
     of = lambda end: sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     sizes = F.size("set_a") + F.size("set_b")
@@ -163,6 +180,20 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int
     )
 
 
+def _beside_alike(unsettled: DataFrame, nodes: DataFrame, step: int) -> DataFrame:
+    """Lay the members of each band in an order that puts like signatures side by side.
+
+    The order begins at another part of the signature in every step. Documents that share
+    one wide band mostly share many, so each enters only one of its wide bands in a step.
+    """
+    chosen = F.min_by(F.struct("key", "component"), F.xxhash64("key", F.lit(step))).alias("band")
+    wide = unsettled.where("wide").groupBy("node").agg(chosen).select("band.key", "node", "band.component")
+    rows = unsettled.where("not wide").select("key", "node", "component").union(wide)
+    rows = rows.join(nodes.select("node", "n_shingles", "marks"), "node")
+    order = ["key", F.substring("marks", 1 + 37 * step % (2 * _HASHES - 16), 16), "node"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of a leader and a member that no chain of links joins yet."""
     of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
@@ -199,14 +230,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             F.min(F.struct("doc_id", "text_key")).alias("source"),
             F.any_value("bands").alias("bands"),
             F.any_value("marks").alias("marks"),
+            F.any_value("n_shingles").alias("n_shingles"),
         )
         .withColumn("node", F.monotonically_increasing_id()),
         folder, "nodes",
     )
-    banded = nodes.select("node", F.explode("bands").alias("key"))
-    # a range partition splits a band that very many documents share
+    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("key"))
+    # Where documents have little in common but one passage, the smallest set is the most like all others, so it leads.
+    # A range partition splits a band that very many documents share.
+    order = ["key", "n_shingles", "node"]
     met = stored(
-        banded.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+        banded.repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(_with_leader, "key long, a long, b long"),
         folder, "met",
     )
@@ -224,7 +258,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     # at first one leader for each document; bands that this leaves apart come later
     pairs = stored(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), folder, "pairs-0")
-    links = stored(_confirmed(pairs, nodes, sets, percent), folder, "links-0")
+    links = stored(_confirmed(_likely(pairs, nodes, percent), sets, percent), folder, "links-0")
     members = met.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
     tested, groups, step = pairs, None, 0
     while True:
@@ -232,24 +266,27 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         groups = groups or stored(connected_components(spark, links), folder, f"groups-{step}")
         component = F.coalesce("component", "node").alias("component")
         labelled = members.join(groups, "node", "left").select("key", "node", component)
-        several = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        several = labelled.groupBy("key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), (F.count("*") > _MANY).alias("wide")
+        )
         # components only grow, so a band that holds one is settled for good
         unsettled = stored(
-            labelled.join(several.where("low < high").select("key"), "key", "left_semi"), folder, f"unsettled-{step}"
+            labelled.join(several.where("low < high").select("key", "wide"), "key"), folder, f"unsettled-{step}"
         )
         members = unsettled.select("key", "node")
         # the other leaders, then a few neighbours, then many until that adds nothing
         reach = (0, _FEW, _MANY)[min(step, 3) - 1]
-        order = ["key", F.xxhash64("node", F.lit(step))]
-        laid = unsettled.repartitionByRange(*order).sortWithinPartitions(*order)
-        more = laid.mapInArrow(_with_neighbours(reach), "a long, b long") if reach else _apart(met, groups)
-        more = more.distinct().join(tested, ["a", "b"], "left_anti")
-        more = stored(more, folder, f"pairs-{step}")
-        new = stored(_confirmed(more, nodes, sets, percent), folder, f"links-{step}")
+        if reach:
+            laid = _beside_alike(unsettled, nodes, step)
+            more = laid.mapInArrow(_with_neighbours(reach, percent), "a long, b long").distinct()
+        else:
+            more = _likely(_apart(met, groups), nodes, percent)
+        more = stored(more.join(tested, ["a", "b"], "left_anti"), folder, f"pairs-{step}")
+        new = stored(_confirmed(more, sets, percent), folder, f"links-{step}")
         tested = tested.union(more)
         if not new.isEmpty():
             links, groups = links.union(new), None
-        elif reach == _MANY:
+        elif step > 3:
             break
     named = nodes.join(groups, "node", "left").select("set_key", "first_id", F.coalesce("component", "node").alias("group"))
     smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))

@@ -3,8 +3,10 @@
 import os
 import re
 
+import pyarrow as pa
 import pytest
 
+from docmart.llm import neardup
 from docmart.llm.components import connected_components
 from docmart.llm.neardup import drop_near_duplicates, near_duplicates
 
@@ -78,3 +80,19 @@ def test_components_of_a_long_chain(spark):
     found = connected_components(spark, spark.createDataFrame(links, "a long, b long"))
     expected = {i: 0 for i in range(51)} | {99: 99, 100: 99, 101: 101, 150: 101, 200: 101}
     assert {r.node: r.component for r in found.collect()} == expected
+
+
+def test_neighbours_meet_once_and_across_batches():
+    like, other = bytes(200), bytes([1]) * 200
+
+    def batch(*rows):
+        names = ["key", "node", "component", "n_shingles", "marks"]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+
+    batches = [
+        batch((1, 10, 10, 100, like), (1, 11, 10, 100, like), (1, 12, 12, 100, other)),
+        batch((1, 13, 13, 80, like), (1, 14, 14, 60, like), (2, 15, 15, 80, like)),
+    ]
+    found = [tuple(p.values()) for b in neardup._with_neighbours(4, 75)(iter(batches)) for p in b.to_pylist()]
+    # 10 and 11 are one component, 12 looks different, only 13 is near enough to 14 in size, 15 is in another band
+    assert sorted(found) == [(10, 13), (11, 13), (13, 14)]

@@ -8,7 +8,9 @@ band are candidates.
 Links are found without listing all pairs of a group. In every shared band each
 document is compared with one leader; the confirmed links are joined to components;
 and only bands that still hold several components are looked at again, until no
-comparison adds a link.
+comparison adds a link. There, documents are compared with neighbours of like
+signature: all others in bands of up to 80, the nearest 80 on each side in wider ones,
+where a link can thus be missed.
 """
 
 from __future__ import annotations

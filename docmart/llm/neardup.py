@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.llm.components import connected_components, stored
@@ -198,9 +198,27 @@ def _beside_alike(unsettled: DataFrame, nodes: DataFrame, step: int) -> DataFram
 
 def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of a leader and a member that no chain of links joins yet."""
+    return _with_components(met.select("a", "b").distinct(), groups).where("component_a != component_b").select("a", "b")
+
+
+def _with_components(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Name the component of both ends of each pair."""
     of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
-    pairs = met.select("a", "b").distinct().join(of("a"), "a", "left").join(of("b"), "b", "left")
-    return pairs.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
+    return pairs.join(of("a"), "a").join(of("b"), "b")
+
+
+def _merged(groups: DataFrame, links: DataFrame, folder: str, step: int) -> DataFrame:
+    """The components of all nodes once ``links`` join those they connect.
+
+    Only links between components are followed, so a step costs what it adds.
+    """
+    ends = F.col("component_a").alias("a"), F.col("component_b").alias("b")
+    between = stored(_with_components(links, groups).select(*ends).distinct(), folder, f"between-{step}")
+    roots = connected_components(groups.sparkSession, between).select(
+        F.col("node").alias("component"), F.col("component").alias("root")
+    )
+    merged = groups.join(roots, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
+    return stored(merged, folder, f"groups-{step}")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -214,8 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     Rows without doc_id get a group like all others, but are kept only where no
     member of it has a doc_id. Repeated rows get equal results.
     """
-    spark: SparkSession = docs.sparkSession
-    folder = work_dir(spark, "near-duplicates")
+    folder = work_dir(docs.sparkSession, "near-duplicates")
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketches = stored(
         keyed.mapInArrow(
@@ -262,12 +279,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = stored(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), folder, "pairs-0")
     links = stored(_confirmed(_likely(pairs, nodes, percent), sets, percent), folder, "links-0")
     members = met.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
-    tested, groups, step = pairs, None, 0
+    groups = _merged(wanted.select("node", F.col("node").alias("component")), links, folder, 0)
+    tested, step = pairs, 0
     while True:
         step += 1
-        groups = groups or stored(connected_components(spark, links), folder, f"groups-{step}")
-        component = F.coalesce("component", "node").alias("component")
-        labelled = members.join(groups, "node", "left").select("key", "node", component)
+        labelled = members.join(groups, "node").select("key", "node", "component")
         several = labelled.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), (F.count("*") > _MANY).alias("wide")
         )
@@ -287,7 +303,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         new = stored(_confirmed(more, sets, percent), folder, f"links-{step}")
         tested = tested.union(more)
         if not new.isEmpty():
-            links, groups = links.union(new), None
+            groups = _merged(groups, new, folder, step)
         elif step > 3:
             break
     named = nodes.join(groups, "node", "left").select("set_key", "first_id", F.coalesce("component", "node").alias("group"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmart.operators.events import parse_event_lines
+from docmart.operators.events import member_text, parse_event_lines
 from docmart.schemas import DOCUMENT_SPECS, FOREIGN_KEYS, CollectionSpec
 
 REQUIRED_COLUMNS = ("collection", "doc_key", "field", "occurrences")
@@ -180,15 +180,14 @@ def value_type_violations(lines: DataFrame) -> DataFrame:
     parsed = parse_event_lines(lines).where("is_object")
     found = F.array(
         *[
-            F.when(
-                F.col(f"{f}_state") == "invalid",
-                F.struct(F.lit(f).alias("field"), F.col(f"{f}_raw").alias("raw_value")),
-            )
+            F.when(F.col(f"{f}_state") == "invalid", F.lit(f))
             for f in ("event_id", "timestamp", "event_type", "details")
         ]
     )
-    rows = parsed.select("ingest_seq", F.explode(F.filter(found, lambda v: v.isNotNull())).alias("_v"))
-    return rows.select("ingest_seq", "_v.field", "_v.raw_value")
+    rows = parsed.select("ingest_seq", "body", F.explode(F.filter(found, lambda v: v.isNotNull())).alias("field"))
+    # Spark's JSON functions write values anew; the few bad ones are cut from the body instead
+    as_written = F.udf(member_text, "string", useArrow=True)
+    return rows.select("ingest_seq", "field", as_written("body", "field").alias("raw_value"))
 
 
 def source_counts(collections: dict[str, DataFrame]) -> DataFrame:

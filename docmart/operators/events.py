@@ -10,6 +10,9 @@ or a numeric offset, ``{"$date": <ISO text>}`` and
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ _ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}
 _DIGITS = r"^-?\d{1,19}$"
 _MAX_MILLIS = 9_223_372_036_854_775  # beyond it, microseconds overflow a long
 
+_SPACE = re.compile(r"[\s:,]*")  # what stands between the tokens of an object
+
 REASONS = ("not_object", "no_event_id", "no_timestamp", "bad_timestamp", "no_event_type")
 
 
@@ -63,13 +68,25 @@ def decode_timestamp(value: Column) -> Column:
     )
 
 
+def member_text(body: str, name: str) -> str | None:
+    """The text of a JSON object's member as it stands in ``body``; the last one counts."""
+    decoder, found = json.JSONDecoder(strict=False), None
+    at = body.index("{") + 1
+    while (at := _SPACE.match(body, at).end()) < len(body) and body[at] != "}":
+        key, at = decoder.raw_decode(body, at)
+        start = _SPACE.match(body, at).end()
+        _, at = decoder.raw_decode(body, start)
+        if key == name:
+            found = body[start:at]
+    return found
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed body and per-field diagnostics to every record.
 
     Output columns: the input columns, ``is_object``, the four event_logs
-    columns, ``<field>_state`` for each field (``ok``, ``missing`` or
-    ``invalid``; JSON null counts as missing) and ``<field>_raw``, the
-    field's JSON text when it is present.
+    columns and ``<field>_state`` for each field (``ok``, ``missing`` or
+    ``invalid``; JSON null counts as missing).
     """
     # an object that repeats a member name is still an object; its last value counts
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -89,7 +106,6 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
             F.when(state == "ok", F.variant_get(value, "$", "string")).alias(name)
         )
         cols.append(F.when(is_object, state).alias(f"{name}_state"))
-        cols.append(F.when(is_object & _present(value), F.to_json(value)).alias(f"{name}_raw"))
     ts_value = _field(vcol, "timestamp")
     decoded = decode_timestamp(ts_value)
     ts_state = (
@@ -99,9 +115,6 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     )
     cols.append(decoded.alias("event_timestamp"))
     cols.append(F.when(is_object, ts_state).alias("timestamp_state"))
-    cols.append(
-        F.when(is_object & _present(ts_value), F.to_json(ts_value)).alias("timestamp_raw")
-    )
     return staged.select(*cols)
 
 

@@ -483,3 +483,52 @@ def user_profile_summary(
         "recommended_products",
         "last_seen_at",
     )
+
+
+def ticket_backlog_daily(tickets: DataFrame) -> DataFrame:
+    """Tickets opened, finished and still waiting, per day and issue type.
+
+    Only days on which a ticket of the type was opened or finished have a row. The
+    running sum goes over days, not tickets, so its groups stay small at any scale.
+    """
+    current = versions.current_tickets(tickets).where(F.col("created_at").isNotNull())
+    # greatest() ignores nulls
+    finished = F.when(F.col("status").isin("resolved", "closed"), F.greatest("created_at", "updated_at"))
+    change = lambda at, opened, done: F.struct(
+        utc_date(at).alias("day"), F.lit(opened).alias("opened"), F.lit(done).alias("finished")
+    )
+    changes = current.select("issue_type", F.inline(F.array(change(F.col("created_at"), 1, 0), change(finished, 0, 1))))
+    daily = changes.where("day is not null").groupBy("day", "issue_type").agg(
+        F.sum("opened").alias("opened"), F.sum("finished").alias("finished")
+    )
+    so_far = Window.partitionBy("issue_type").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("waiting", F.sum(F.col("opened") - F.col("finished")).over(so_far))
+
+
+def also_viewed_products(sessions: DataFrame, top: int = 5, min_shared: int = 3) -> DataFrame:
+    """The products whose sessions overlap most with those of each product.
+
+    The overlap is the share of sessions with either product that have both. Products
+    in fewer than ``min_shared`` sessions can be in no pair, so they are dropped before
+    the pairs of a session are formed.
+    """
+    page = F.explode("pages_visited").alias("page")
+    product = F.regexp_extract("page", r"\A/products/(prod_[0-9]{5})\z", 1).alias("product")
+    views = sessions.select("session_id", page).select("session_id", product).where("product != ''").distinct()
+    seen = views.groupBy("product").agg(F.count("*").alias("seen")).where(F.col("seen") >= min_shared)
+    common = views.join(seen, "product")
+    one, other = (common.select("session_id", F.struct("product", "seen").alias(side)) for side in ("one", "other"))
+    pairs = (
+        one.join(other, "session_id").where("one.product < other.product")
+        .groupBy("one", "other").agg(F.count("*").alias("shared_sessions"))
+        .where(F.col("shared_sessions") >= min_shared)
+    )
+    overlap = F.col("shared_sessions") / (F.col("one.seen") + F.col("other.seen") - F.col("shared_sessions"))
+    sides = F.array(*[
+        F.struct(F.col(a)["product"].alias("product_id"), F.col(b)["product"].alias("also_viewed_id"))
+        for a, b in (("one", "other"), ("other", "one"))
+    ])
+    both = pairs.select(F.inline(sides), "shared_sessions", overlap.alias("overlap"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("overlap"), "also_viewed_id")
+    ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("product_id", "rank", "also_viewed_id", "shared_sessions", "overlap")

@@ -54,50 +54,70 @@ class Draw:
     def recent(self, tag: str, as_of: Column, days: int = 90) -> Column:
         return F.timestamp_add("SECOND", -self.h(tag, (days + 1) * 86400), as_of)
 
-    def sample(self, tag: str, pool: Column, size: Column, k: Column) -> Column:
+    def sample(self, tag: str, pool: Column, k: Column) -> Column:
         """k distinct items of ``pool``: ranks of a per-row hash order the pool."""
         keyed = F.transform(pool, lambda x: F.struct(F.xxhash64(F.lit(self.seed), F.col("id"), F.lit(tag), x).alias("r"), x.alias("x")))
         return F.transform(F.slice(F.array_sort(keyed), 1, k), lambda s: s["x"])
 
-    def sample_ids(self, tag: str, prefix: str, width: int, n: int, k: Column) -> Column:
-        """k distinct ids from ``n`` without materialising the pool per row."""
-        step = self.h(tag + "_step", n - 1 if n > 1 else 1) + 1
-        start = self.h(tag + "_start", n)
-        picks = F.transform(F.sequence(F.lit(0), F.greatest(k - 1, F.lit(0))), lambda i: F.pmod(start + i * step, F.lit(n)))
-        return F.transform(F.array_distinct(picks), lambda p: F.format_string(f"{prefix}%0{width}d", p + 1))
+    def sample_numbers(self, tag: str, n: int, k: Column) -> Column:
+        """k distinct numbers below ``n`` (all, if fewer), each set equally likely, in random order.
+
+        Floyd's method: k draws, whatever the size of the pool.
+        """
+
+        def add(got: Column, last: Column) -> Column:
+            drawn = self.h(tag, last + 1, last)
+            return F.concat(got, F.array(F.when(F.array_contains(got, drawn), last).otherwise(drawn)))
+
+        lasts = F.sequence(F.greatest(F.lit(n) - k, F.lit(0)).cast("long"), F.lit(n - 1).cast("long"))
+        return self.sample(f"{tag}_order", F.aggregate(lasts, F.array().cast("array<long>"), add), k)
 
 
 def generate_collections(
-    spark: SparkSession, sizes: dict[str, int], seed: int = 42, as_of: str = "2026-10-01 00:00:00"
+    spark: SparkSession,
+    sizes: dict[str, int],
+    seed: int = 42,
+    as_of: str = "2026-10-01 00:00:00",
+    users: int | None = None,
+    products: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Generate the five collections with ``sizes[name]`` rows each."""
+    """Generate the five collections with ``sizes[name]`` rows each.
+
+    Users and products grow with the sessions unless their numbers are given. No
+    user gets two recommendation lists, so there are at most as many lists as users.
+    """
     now = F.lit(as_of).cast("timestamp")
     n_sessions = max(1, sizes.get("session_docs", 0))
-    users = max(1, n_sessions * 2 // 3)
-    products = max(1, n_sessions * 4 // 15)
+    users = users or max(1, n_sessions * 2 // 3)
+    products = products or max(1, n_sessions * 4 // 15)
 
     def user(d: Draw, tag: str) -> Column:
         return F.format_string("user_%05d", d.h(tag, users) + 1)
 
+    def product_id(number: Column) -> Column:
+        return F.format_string("prod_%05d", number + 1)
+
     def product(d: Draw, tag: str) -> Column:
-        return F.format_string("prod_%05d", d.h(tag, products) + 1)
+        return product_id(d.h(tag, products))
+
+    def page(number: Column, fixed: tuple[str, ...]) -> Column:
+        """The fixed pages come first, then one page for each product."""
+        own = F.element_at(F.array(*[F.lit(p) for p in fixed]), (number + 1).cast("int"))
+        return F.when(number < len(fixed), own).otherwise(F.concat(F.lit("/products/"), product_id(number - len(fixed))))
 
     out = {}
 
     d = Draw(seed, "sessions")
     start = d.recent("start", now)
-    page_pool = F.concat(
-        F.array(*[F.lit(p) for p in FIXED_PAGES]),
-        F.transform(d.sample_ids("pp", "prod_", 5, products, F.lit(6)), lambda p: F.concat(F.lit("/products/"), p)),
-    )
+    pages = d.sample_numbers("pages", len(FIXED_PAGES) + products, d.between("np", 2, 6))
     out["session_docs"] = spark.range(sizes.get("session_docs", 0)).select(
         F.format_string("sess_%06d", F.col("id") + 1).alias("session_id"),
         user(d, "user").alias("user_id"),
         start.alias("start_time"),
         F.timestamp_add("MINUTE", d.between("dur", 3, 90), start).alias("end_time"),
         d.choice("device", DEVICES).alias("device"),
-        d.sample("pages", page_pool, F.size(page_pool), d.between("np", 2, 6)).alias("pages_visited"),
-        d.sample("acts", F.array(*[F.lit(a) for a in ACTIONS]), F.lit(len(ACTIONS)), d.between("na", 2, 5)).alias("actions"),
+        F.transform(pages, lambda number: page(number, FIXED_PAGES)).alias("pages_visited"),
+        d.sample("acts", F.array(*[F.lit(a) for a in ACTIONS]), d.between("na", 2, 5)).alias("actions"),
     )
 
     d = Draw(seed, "events")
@@ -106,9 +126,7 @@ def generate_collections(
             F.format_string("evt_%06d", F.col("id") + 1).alias("event_id"),
             F.date_format(d.recent("ts", now), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("timestamp"),
             d.choice("type", EVENT_TYPES).alias("event_type"),
-            F.when(d.h("pg", 2) == 0, F.concat(F.lit("/products/"), product(d, "prod"))).otherwise(
-                d.choice("fixed", FIXED_PAGES[:4])
-            ).alias("details"),
+            page(d.h("page", 4 + products), FIXED_PAGES[:4]).alias("details"),
         )
     )
     out["event_lines"] = spark.range(sizes.get("event_lines", 0)).select(
@@ -144,7 +162,7 @@ def generate_collections(
     a = next(x for x in range(max(2, users // 3), users + 2) if _gcd(x, users) == 1) if users > 1 else 1
     out["recommendation_docs"] = spark.range(n_lists).select(
         F.format_string("user_%05d", F.pmod(F.col("id") * F.lit(a) + F.lit(seed), F.lit(users)) + 1).alias("user_id"),
-        d.sample_ids("recs", "prod_", 5, products, d.between("nr", 3, 7)).alias("recommended_products"),
+        F.transform(d.sample_numbers("recs", products, d.between("nr", 3, 7)), product_id).alias("recommended_products"),
         d.recent("updated", now).alias("last_updated"),
     )
 
@@ -156,7 +174,7 @@ def generate_collections(
         F.concat_ws(" ", F.transform(F.sequence(F.lit(1), d.between("nw", 3, 20)), lambda j: F.element_at(F.array(*[F.lit(w) for w in WORDS]), (d.h("w", len(WORDS), j) + 1).cast("int")))).alias("review_text"),
         d.between("rating", 1, 5).alias("rating"),
         d.choice("status", MODERATION).alias("moderation_status"),
-        d.sample("flags", F.array(*[F.lit(f) for f in FLAGS]), F.lit(len(FLAGS)), d.between("nf", 0, 2)).alias("flags"),
+        d.sample("flags", F.array(*[F.lit(f) for f in FLAGS]), d.between("nf", 0, 2)).alias("flags"),
         d.recent("submitted", now).alias("submitted_at"),
     )
     return {name: df.select(*[F.col(f.name).cast(f.dataType) for f in COLLECTION_SCHEMAS[name].fields]) for name, df in out.items()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docmart.operators import events, reports
-from docmart.sources.collections import read_collection
+from docmart.sources.collections import read_collection, read_shared_table
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,3 +313,13 @@ def page_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     from docmart.operators import graph
 
     return graph.page_rank(reports.page_transitions(_sessions(spark, data_dir)))
+
+
+def ticket_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets opened, finished and waiting at the end of each day, per issue type."""
+    return reports.ticket_backlog_daily(_tickets(spark, data_dir))
+
+
+def also_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each product that regular shoppers view in the same sessions."""
+    return reports.also_viewed_products(read_shared_table(spark, data_dir, "shopper_session_docs"))

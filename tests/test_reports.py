@@ -41,6 +41,7 @@ def test_also_viewed_ranks_by_overlap(spark):
 
 
 def test_bad_values_are_reported_as_written(spark):
+    # faulty event records, made up for this test
     bodies = [
         '{"event_id": 1.50, "timestamp" : {"b": 1, "a": 1e3} , "event_type":"x,}"}',
         '{"event_id": "a", "details": [ 1,2 ], "details": 12.0, "timestamp":"not a date"}',

@@ -6,17 +6,18 @@ same length. Signature values are joined into bands, and documents that share a
 band are candidates.
 
 Links are found without listing all pairs of a group. In every shared band each
-document is compared with one leader; the confirmed links are joined to components;
-and only bands that still hold several components are looked at again, until no
-comparison adds a link. There, documents are compared with neighbours of like
-signature: all others in bands of up to 80, the nearest 80 on each side in wider ones,
-where a link can thus be missed.
+document is compared with its leaders, and the confirmed links are joined to
+components. What is left are bands that still hold several components, mostly of
+documents that share a long passage. An exact join finds all links between these: with
+shingles in one order for all, rarest first, two sets that are alike enough must meet in
+the first few shingles of both.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from docmart.session import work_dir
 WIDTH = 5  #: words in a shingle
 BANDS, ROWS = 40, 5  #: at a similarity of 0.75, 2 in 100,000 pairs share no band
 _HASHES = BANDS * ROWS // 2
-_FEW, _MANY = 4, 80  # neighbours compared in bands that still hold several components
+_CELL = 1000  # rows of one shingle that are compared in one place
 _MARGIN = 0.17  # five standard errors of the similarity that 200 signature values suggest
 
 
@@ -124,35 +125,6 @@ def _may_link(marks_a: np.ndarray, marks_b: np.ndarray, sizes_a: np.ndarray, siz
     return alike & (100 * np.minimum(sizes_a, sizes_b) >= percent * np.maximum(sizes_a, sizes_b))
 
 
-def _with_neighbours(reach: int, percent: int):
-    """Pair likely rows of a band that belong to different components, up to ``reach`` rows apart."""
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            columns = [batch.column(n).to_numpy() for n in ("key", "node", "component", "n_shingles")] + [_marks(batch.column("marks"))]
-            old = 0 if kept is None else len(kept[0])
-            keys, nodes, components, sizes, marks = map(np.concatenate, zip(kept, columns)) if old else columns
-            found = []
-            for apart in range(1, min(reach, len(keys) - 1) + 1):
-                same = keys[apart:] == keys[:-apart]
-                if not same.any():
-                    break
-                same &= components[apart:] != components[:-apart]
-                same[: max(0, old - apart)] = False
-                first = np.flatnonzero(same)
-                second = first + apart
-                first = first[_may_link(marks[first], marks[second], sizes[first], sizes[second], percent)]
-                found.append(np.sort(np.stack([nodes[first], nodes[first + apart]]), axis=0))
-            if found:
-                # a pair meets in many bands
-                a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-            kept = [c[-reach:] for c in (keys, nodes, components, sizes, marks)]
-
-    return pair
-
-
 def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs that are worth a full comparison."""
 
@@ -182,18 +154,107 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _beside_alike(unsettled: DataFrame, nodes: DataFrame, step: int) -> DataFrame:
-    """Lay the members of each band in an order that puts like signatures side by side.
+def _shared_between(sets: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle, by its low bits; 0 if they all belong to one component."""
+    counts = (
+        sets.select("component", F.explode("shingles").alias("shingle"))
+        .groupBy(F.col("shingle").bitwiseAND(F.lit(SIEVE_MASK)).cast("int").alias("bits"))
+        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high").select("bits", "n").toArrow()
+    )
+    table = np.zeros(SIEVE_MASK + 1, dtype=np.int64)
+    table[counts.column("bits").to_numpy()] = counts.column("n").to_numpy()
+    return table
+
+
+def _with_prefixes(often: np.ndarray, percent: int):
+    """List the shingles of each set that can be the first one it shares with a set alike enough.
+
+    ``most`` is the size up to which the other set can be alike if that shingle is the first.
+    """
 
-    The order begins at another part of the signature in every step. Documents that share
-    one wide band mostly share many, so each enters only one of its wide bands in a step.
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                lists = part.column("shingles")
+                shingles, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                counts = often[shingles & SIEVE_MASK]
+                order = np.lexsort((shingles, counts, row))
+                left = np.cumsum(sizes)[row] - np.arange(len(row))  # shingles from this one on
+                most = (100 + percent) * left // percent - sizes[row]
+                chosen = (counts[order] > 0) & (100 * most >= percent * sizes[row])
+                row, columns = row[chosen], [shingles[order][chosen], most[chosen]]
+                own = part.select(["node", "component"]).take(pa.array(row)).columns
+                yield pa.RecordBatch.from_arrays(
+                    [*own, pa.array(sizes[row]), *map(pa.array, columns)],
+                    names=["node", "component", "size", "shingle", "most"],
+                )
+
+    return choose
+
+
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """Deal the rows of each shingle out to cells, sorted by size, so that any two of them meet in one.
+
+    A frequent shingle's rows are split into parts, with a cell for each part (side 0)
+    and one for every two parts (sides 1 and 2).
+    """
+    frequent = rows.groupBy("shingle").agg(F.ceil(2 * F.count("*") / _CELL).alias("parts")).where("parts > 2")
+    split = rows.join(F.broadcast(frequent), "shingle", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    split = split.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    )
+    cell = F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("cell")
+    side = F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2).alias("side")
+    dealt = split.select(cell, side, "node", "component", "size", "most")
+    return dealt.repartition("cell").sortWithinPartitions("cell", "size")
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair the rows of each cell that belong to different components and can be alike enough."""
+    kept = None
+    for batch in chain(batches, [None]):
+        rows = [] if kept is None else [kept]
+        if batch is not None:
+            if not batch.num_rows:
+                continue
+            rows.append(np.stack([batch.column(n).to_numpy() for n in _CELL_COLUMNS]).astype(np.int64))
+        if not rows:
+            return
+        rows = np.concatenate(rows, axis=1)
+        # the last cell may go on in the next batch
+        whole = rows.shape[1] if batch is None else int(np.searchsorted(rows[0], rows[0, -1]))
+        kept, (cells, sides, nodes, components, sizes, most) = rows[:, whole:], rows[:, :whole]
+        found, apart, first = [], 0, np.flatnonzero(most[:whole] >= sizes)
+        while len(first):
+            apart += 1
+            first = first[first + apart < whole]
+            second = first + apart
+            # sizes ascend in a cell, so what is too large now stays so
+            near = (cells[first] == cells[second]) & (sizes[second] <= most[first])
+            first, second = first[near], second[near]
+            met = (most[second] >= sizes[first]) & (components[first] != components[second])
+            met &= (sides[first] != sides[second]) | (sides[first] == 0)
+            found.append(np.sort(np.stack([nodes[first[met]], nodes[second[met]]]), axis=0))
+        if found:
+            # a pair meets at many shingles
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+_CELL_COLUMNS = ["cell", "side", "node", "component", "size", "most"]
+
+
+def _between_components(sets: DataFrame, folder: str, percent: int) -> DataFrame:
+    """All pairs of sets from different components that can be alike enough.
+
+    ``sets`` has columns node, component and shingles.
     """
-    chosen = F.min_by(F.struct("key", "component"), F.xxhash64("key", F.lit(step))).alias("band")
-    wide = unsettled.where("wide").groupBy("node").agg(chosen).select("band.key", "node", "band.component")
-    rows = unsettled.where("not wide").select("key", "node", "component").union(wide)
-    rows = rows.join(nodes.select("node", "n_shingles", "marks"), "node")
-    order = ["key", F.substring("marks", 1 + 37 * step % (2 * _HASHES - 16), 16), "node"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    prefixes = sets.mapInArrow(
+        _with_prefixes(_shared_between(sets), percent), "node long, component long, size long, shingle long, most long"
+    )
+    return _in_cells(stored(prefixes, folder, "prefixes")).mapInArrow(_meetings, "a long, b long").distinct()
 
 
 def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
@@ -278,34 +339,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     # at first one leader for each document; bands that this leaves apart come later
     pairs = stored(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), folder, "pairs-0")
     links = stored(_confirmed(_likely(pairs, nodes, percent), sets, percent), folder, "links-0")
-    members = met.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
     groups = _merged(wanted.select("node", F.col("node").alias("component")), links, folder, 0)
-    tested, step = pairs, 0
-    while True:
-        step += 1
-        labelled = members.join(groups, "node").select("key", "node", "component")
-        several = labelled.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), (F.count("*") > _MANY).alias("wide")
-        )
-        # components only grow, so a band that holds one is settled for good
-        unsettled = stored(
-            labelled.join(several.where("low < high").select("key", "wide"), "key"), folder, f"unsettled-{step}"
-        )
-        members = unsettled.select("key", "node")
-        # the other leaders, then a few neighbours, then many until that adds nothing
-        reach = (0, _FEW, _MANY)[min(step, 3) - 1]
-        if reach:
-            laid = _beside_alike(unsettled, nodes, step)
-            more = laid.mapInArrow(_with_neighbours(reach, percent), "a long, b long").distinct()
-        else:
-            more = _likely(_apart(met, groups), nodes, percent)
-        more = stored(more.join(tested, ["a", "b"], "left_anti"), folder, f"pairs-{step}")
-        new = stored(_confirmed(more, sets, percent), folder, f"links-{step}")
-        tested = tested.union(more)
-        if not new.isEmpty():
-            groups = _merged(groups, new, folder, step)
-        elif step > 3:
-            break
+    others = _likely(_apart(met, groups), nodes, percent).join(pairs, ["a", "b"], "left_anti")
+    links = stored(_confirmed(stored(others, folder, "pairs-1"), sets, percent), folder, "links-1")
+    groups = _merged(groups, links, folder, 1)
+    members = met.select("key", F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node")
+    several = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unsettled = stored(members.join(several, "key", "left_semi").select("node", "component").distinct(), folder, "unsettled")
+    pairs = stored(_between_components(unsettled.join(sets, "node"), folder, percent), folder, "pairs-2")
+    links = stored(_confirmed(pairs, sets, percent), folder, "links-2")
+    groups = _merged(groups, links, folder, 2)
     named = nodes.join(groups, "node", "left").select("set_key", "first_id", F.coalesce("component", "node").alias("group"))
     smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     found = named.join(smallest, "group").select("set_key", "component_id")

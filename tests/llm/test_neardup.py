@@ -82,17 +82,35 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.component for r in found.collect()} == expected
 
 
-def test_neighbours_meet_once_and_across_batches():
-    like, other = bytes(200), bytes([1]) * 200
-
+def test_links_among_documents_that_share_a_passage(spark):
+    # made up: the passage alone leaves two documents just too different, a few more words in common link them
+    passage = [f"p{i}" for i in range(174)]
+    texts = [passage + [f"s{i // 2}x{j}" for j in range(4)] + [f"o{i}x{j}" for j in range(26)] for i in range(700)]
+    rows = [(i * 389 % 700, " ".join(words), None) for i, words in enumerate(texts)]
+    expected = by_all_pairs([r[:2] for r in rows])
+    assert len({group for _, group in expected.values()}) == 350
+    assert found(near_duplicates(spark.createDataFrame(rows, SCHEMA))) == expected
+
+
+def test_frequent_shingles_are_split_and_still_meet(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "_CELL", 10)
+    rows = spark.range(60).selectExpr("id as node", "id % 50 as component", "100L as size", "7L as shingle", "110L as most")
+    cells = neardup._in_cells(rows)
+    assert cells.groupBy("cell").count().agg({"count": "max"}).first()[0] < 60
+    pairs = [(r.a, r.b) for r in cells.mapInArrow(neardup._meetings, "a long, b long").collect()]
+    assert sorted(set(pairs)) == [(a, b) for a in range(60) for b in range(a + 1, 60) if b - a != 50]
+    assert len(pairs) == len(set(pairs))
+
+
+def test_rows_of_a_cell_meet_once_and_across_batches():
     def batch(*rows):
-        names = ["key", "node", "component", "n_shingles", "marks"]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=neardup._CELL_COLUMNS)
 
     batches = [
-        batch((1, 10, 10, 100, like), (1, 11, 10, 100, like), (1, 12, 12, 100, other)),
-        batch((1, 13, 13, 80, like), (1, 14, 14, 60, like), (2, 15, 15, 80, like)),
+        batch((1, 0, 14, 14, 60, 70), (1, 0, 13, 13, 80, 100), (1, 0, 10, 10, 100, 120)),
+        batch((1, 0, 11, 10, 100, 120), (1, 0, 12, 12, 110, 90), (2, 0, 15, 15, 80, 100)),
+        batch((2, 0, 13, 13, 80, 100), (3, 0, 13, 13, 80, 100)),
     ]
-    found = [tuple(p.values()) for b in neardup._with_neighbours(4, 75)(iter(batches)) for p in b.to_pylist()]
-    # 10 and 11 are one component, 12 looks different, only 13 is near enough to 14 in size, 15 is in another band
-    assert sorted(found) == [(10, 13), (11, 13), (13, 14)]
+    found = [tuple(p.values()) for b in neardup._meetings(iter(batches)) for p in b.to_pylist()]
+    # 10 and 11 are one component, 14 is too small, 12 shares too little with sets of its size, 15 is in another cell
+    assert sorted(found) == [(10, 13), (11, 13), (13, 15)]

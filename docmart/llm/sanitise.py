@@ -1,10 +1,11 @@
 """Removing personal data, and the terms that give it away.
 
 Identifiers (email, IP and card numbers, phones) are found by their form. The words
-around them can reveal the same person even when the identifier is gone. How strongly
+of a text can reveal the same person even when the identifier is gone. How strongly
 a term reveals an identifier is the information they share over the corpus: their
 pointwise mutual information, as a part of the information in the identifier itself.
-At 1 the term occurs only together with it. Terms over a first threshold are replaced
+At 1 the term occurs only together with it. Both are counted over whole texts, copies
+of a text once, and only where chance hardly explains how often they meet. Terms over a first threshold are replaced
 by a general placeholder, those over a second one are removed.
 """
 
@@ -13,21 +14,21 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.llm.components import stored
 from docmart.llm.documents import SIEVE_MASK, sieve, slices
-from docmart.llm.wordhash import NOT_ALPHANUMERIC, hash_words, scan_words
+from docmart.llm.wordhash import NOT_ALPHANUMERIC, combine, hash_words, mix, scan_words
 from docmart.session import work_dir
 
 KINDS = ("email", "ip", "card", "phone")
-_REACH = 200  # characters around an identifier in which terms are looked for
-_TERMS = 8  # terms taken on each side
+_SEEDS = mix(np.arange(1, 9, dtype=np.uint64))  # edited copies agree in one of eight minima at least
 
 # Runs that can't begin a match are consumed whole, so no text is scanned twice.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
@@ -77,30 +78,32 @@ def _entity(text: str, span: tuple[int, int, int]) -> int:
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per identifier found, with the terms around it."""
-    row = TaskContext.get().partitionId() << 33
+    """One row per text with identifiers: these, all terms outside them, and minima of its hashed five-word runs."""
     for batch in slices(batches, "text"):
         rows = []
         for text, text_key in zip(batch.column("text").to_pylist(), batch.column("text_key").to_pylist()):
-            row += 1
             spans = identifiers(text) if text else []
-            for span in spans:
-                start, _, end = span
-                before = _TERM.findall(text[max(0, start - _REACH) : start].translate(_LOWER))[-_TERMS:]
-                after = _TERM.findall(text[end : end + _REACH].translate(_LOWER))[:_TERMS]
-                terms = sorted({t for t in before + after if len(t) > 2 and not t.isdigit()})
+            if spans:
+                words, at = set(), 0
+                for start, _, end in [*spans, (len(text), 0, len(text))]:
+                    words.update(_TERM.findall(text[at:start].translate(_LOWER)))
+                    at = max(at, end)
+                terms = sorted(t for t in words if len(t) > 2 and not t.isdigit())
                 hashes = hash_words(terms, NOT_ALPHANUMERIC).view(np.int64)
-                # copies of a passage are one context
-                rows.append((text_key, row, _entity(text, span), _key(before[-2:], after[:2]), hashes))
+                found = scan_words(pa.array([text])).hashes
+                minima = mix(combine(found, min(5, len(found))) ^ _SEEDS[:, None]).min(axis=1).view(np.int64)
+                rows.append((text_key, sorted({_entity(text, span) for span in spans}), hashes, minima))
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.list_(pa.int64())])],
-                names=["text_key", "row", "entity", "context", "terms"],
+                [pa.array(c, type=t) for c, t in zip(zip(*rows), [pa.int64()] + [pa.list_(pa.int64())] * 3)],
+                names=["text_key", "entities", "terms", "minima"],
             )
 
 
 def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many documents each of the given terms occurs: term, n_term.
+    """In how many different texts each of the given terms occurs: term, n_term.
+
+    Each of n copies of a text counts as one n-th.
 
     A filter of fixed size keeps nearly all other words from being counted; those that
     slip through are dropped by the join.
@@ -112,33 +115,50 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
             words = scan_words(batch.column("text"), NOT_ALPHANUMERIC)
             hits = np.flatnonzero(wanted[words.hashes & np.uint64(SIEVE_MASK)])
             text = np.searchsorted(words.bounds, hits, side="right")
-            found = np.unique(np.stack([text.astype(np.int64), words.hashes[hits].view(np.int64)]), axis=1)[1]
+            text, found = np.unique(np.stack([text.astype(np.int64) - 1, words.hashes[hits].view(np.int64)]), axis=1)
             if len(found):
-                terms, counts = np.unique(found, return_counts=True)
+                terms, at = np.unique(found, return_inverse=True)
+                counts = np.bincount(at, 1 / batch.column("copies").to_numpy()[text])
                 yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts)], names=["term", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+    keys = docs.select(F.xxhash64("text").alias("text_key"))
+    repeated = keys.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = stored(repeated, work_dir(docs.sparkSession, "repeated"), "texts")
+    weighed = docs.select("text", F.xxhash64("text").alias("text_key")).join(repeated, "text_key", "left")
+    weighed = weighed.select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    counted = weighed.mapInArrow(count, "term long, n double").groupBy("term").agg(F.round(F.sum("n")).alias("n_term"))
     return counted.join(terms, "term", "left_semi")
 
 
-def disclosing_terms(
-    docs: DataFrame, mentions: DataFrame, generalise_at: float, min_contexts: int
-) -> DataFrame:
-    """Terms that reveal an identifier: entity, term, disclosure (up to 1)."""
-    pairs = (
-        mentions.select("row", "entity", "context", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("n_both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= min_contexts)
+def disclosing_terms(docs: DataFrame, mentions: DataFrame, generalise_at: float, chance: float) -> DataFrame:
+    """Terms that reveal an identifier: entity, term, disclosure (up to 1).
+
+    One text alone can't tell which of its words belong to an identifier, nor can edited
+    copies of it. From two on that differ, a pair counts if fewer than ``chance`` terms would be expected to meet an identifier
+    as often, were all terms spread at random (Chernoff's bound).
+    """
+    folder = work_dir(docs.sparkSession, "disclosing")
+    texts = mentions.dropDuplicates(["text_key"])
+    seen = texts.select("text_key", F.explode("entities").alias("entity"))
+    per_entity = seen.groupBy("entity").agg(F.count("*").alias("n_entity")).where("n_entity > 1")
+    minima = [F.col("minima")[i] for i in range(len(_SEEDS))]
+    differ = reduce(and_, (F.min(m) < F.max(m) for m in minima))
+    pairs = stored(
+        seen.join(per_entity, "entity").join(texts.select("text_key", "terms", "minima"), "text_key")
+        .select("entity", "n_entity", "minima", F.explode("terms").alias("term"))
+        .groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both"), differ.alias("differ"))
+        .where("differ").drop("differ"),
+        folder, "pairs",
     )
-    pairs = stored(pairs, work_dir(docs.sparkSession, "disclosing"), "pairs")
-    n_docs = docs.count()
-    per_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    shared = F.log(F.col("n_both") * F.lit(float(n_docs)) / (F.col("n_entity") * F.col("n_term")))
-    whole = F.log(F.lit(float(n_docs)) / F.col("n_entity"))
+    n_terms = texts.select(F.explode("terms").alias("term")).distinct().count()
+    n_docs = float(docs.select(F.xxhash64("text")).distinct().count())
+    expected = F.col("n_entity") * F.col("n_term") / F.lit(n_docs)
+    shared = F.log(F.col("n_both") / expected)
+    whole = F.log(F.lit(n_docs) / F.col("n_entity"))
+    by_chance = F.lit(float(n_terms)) * F.exp(F.col("n_both") * (1 - shared) - expected)
     return (
-        pairs.join(per_entity, "entity")
-        .join(_document_counts(docs, pairs.select("term").distinct()), "term")
+        pairs.join(_document_counts(docs, pairs.select("term").distinct()), "term")
+        .where((shared > 0) & (by_chance < chance))
         .select("entity", "term", F.try_divide(shared, whole).alias("disclosure"))
         .where(F.col("disclosure") >= generalise_at)
     )
@@ -153,15 +173,15 @@ _ADDED = {
 
 
 def with_sanitised(
-    docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95, min_contexts: int = 3
+    docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95, chance: float = 0.1
 ) -> DataFrame:
     """Find personal data in every text and add the text without it.
 
     Adds n_email, n_ip, n_card, n_phone, base_sha256 (of all identifiers, as
     kind:start:end joined by commas), spans (identifiers and disclosing terms, joined
     likewise) and sanitised. Identifiers become placeholders such as ``<EMAIL>``. A term
-    counts as disclosing in texts that hold the identifier it reveals, and only if it was
-    seen near it in ``min_contexts`` different contexts; it becomes ``<TERM>``, or nothing
+    counts as disclosing in texts that hold the identifier it reveals, and only if
+    fewer than ``chance`` terms would meet an identifier as often by chance; it becomes ``<TERM>``, or nothing
     from ``remove_at`` on. A null text has no spans and stays null. Repeated rows get
     equal results. Columns that already have these names are replaced.
     """
@@ -169,12 +189,12 @@ def with_sanitised(
     folder = work_dir(docs.sparkSession, "sanitise")
     keyed = docs.select("text", F.xxhash64("text").alias("text_key"))
     mentions = stored(
-        keyed.mapInArrow(_mentions, "text_key long, row long, entity long, context long, terms array<long>"),
+        keyed.mapInArrow(_mentions, "text_key long, entities array<long>, terms array<long>, minima array<long>"),
         folder, "mentions",
     )
-    terms = disclosing_terms(docs, mentions, generalise_at, min_contexts)
+    terms = disclosing_terms(docs, mentions, generalise_at, chance)
     revealed = (
-        mentions.select("text_key", "entity").distinct().join(terms, "entity")
+        mentions.select("text_key", F.explode("entities").alias("entity")).distinct().join(terms, "entity")
         .groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
         .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("_terms"))
     )

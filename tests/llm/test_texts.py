@@ -78,6 +78,20 @@ def test_terms_that_disclose(spark):
     assert with_sanitised(odd).count() == odd.count() and with_sanitised(no_documents(spark)).count() == 0
 
 
+def test_terms_far_from_rare_or_signed_identifiers(spark):
+    # invented people: one is named far from an address seen twice, the other in a fixed signature
+    noise = [f"plain{i} text{i} about nothing at all" for i in range(300)]
+    far = [f"quibbix {' '.join(f'{w}{i}' for i in range(40))} qu@example.com" for w in ("red", "blue")]
+    signed = [f"letter{i} on matter{i} regards zorblatt zo@example.com phone" for i in range(20)]
+    edited = [f"{' '.join(f'same{i}' for i in range(60))} ed@example.com {end}" for end in ("first", "second")]
+    docs = spark.createDataFrame(list(enumerate(noise + far + far + signed + edited)), "doc_id long, text string")
+    rows = {r.doc_id: r.sanitised for r in with_sanitised(docs, remove_at=2.0).collect()}
+    assert all(rows[300 + i] == far[i % 2].replace("quibbix", "<TERM>").replace("qu@example.com", "<EMAIL>") for i in range(4))
+    assert all("zorblatt" not in rows[304 + i] and f"letter{i} on matter{i}" in rows[304 + i] for i in range(20))
+    assert all(rows[i] == noise[i] for i in range(300))
+    assert all(rows[324 + i] == edited[i].replace("ed@example.com", "<EMAIL>") for i in range(2))
+
+
 def test_fingerprints(spark, small_docs):
     for docs in (small_docs, odd_documents(spark).dropDuplicates(["doc_id"]), small_docs.limit(1)):
         rows = docs.select("doc_id", "text").collect()

@@ -4,12 +4,13 @@ A run of K characters is a closed syncmer if its smallest inner run of S charact
 (by hash) is the first or the last one. That depends on the K characters alone, so
 shared passages yield the same anchors wherever they stand and whatever surrounds
 them. A fingerprint keeps the anchors with the smallest hashes, each with its place;
-two texts are alike as far as they share anchors in the same relative places.
+two texts are alike as far as they share anchors in the same order.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,7 +24,6 @@ from docmart.llm.wordhash import mix
 
 K, S = 16, 8
 ANCHORS = 48  #: anchors kept for a text
-_DRIFT = 64  # characters by which shared anchors may move against each other
 _PART_ROWS = 20_000
 
 
@@ -79,8 +79,8 @@ def likeness(a: Fingerprint, b: Fingerprint) -> float:
     """Estimated share (0 to 1) of two texts' anchors that they have in common.
 
     Both fingerprints are cut to the range of hashes that both cover, which is a
-    sample of all anchors of either text. Of the shared anchors only those count that
-    lie at about the same distance from each other in both texts.
+    sample of all anchors of either text. Of the shared anchors the longest chain counts
+    that stands in the same order in both texts, however far insertions move it.
     """
     if not len(a.hashes) or not len(b.hashes):
         return float(len(a.hashes) == len(b.hashes))
@@ -89,9 +89,11 @@ def likeness(a: Fingerprint, b: Fingerprint) -> float:
     shared, i, j = np.intersect1d(a.hashes[:in_a], b.hashes[:in_b], assume_unique=True, return_indices=True)
     if not len(shared):
         return 0.0
-    shifts = np.sort(b.places[j] - a.places[i])
-    together = np.searchsorted(shifts, shifts + _DRIFT, side="right") - np.arange(len(shifts))
-    return float(2 * together.max() / (in_a + in_b))
+    ends: list[int] = []  # smallest place at which a chain of each length can end
+    for place in b.places[j][np.argsort(a.places[i])].tolist():
+        at = bisect_left(ends, place)
+        ends[at : at + 1] = [place]
+    return float(2 * len(ends) / (in_a + in_b))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:

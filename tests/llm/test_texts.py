@@ -117,6 +117,12 @@ def test_likeness():
     assert likeness(fingerprint(""), fingerprint("")) == 1 and likeness(own, fingerprint("")) == 0
 
 
+def test_likeness_of_a_long_text_with_many_insertions():
+    words = [f"{i * 7919 % 100003}" for i in range(20_000)]
+    edited = [w for i, word in enumerate(words) for w in ([word, "insert"] if i % 100 == 0 else [word])]
+    assert likeness(fingerprint(" ".join(words)), fingerprint(" ".join(edited))) > 0.85
+
+
 def test_shards_fit_their_limit(spark, small_docs, scratch_dir):
     for docs, limit in ((small_docs, 20_000), (odd_documents(spark), 500)):
         rows = with_shard(docs, limit).collect()

@@ -3,7 +3,8 @@
 A run of K characters is a closed syncmer if its smallest inner run of S characters
 (by hash) is the first or the last one. That depends on the K characters alone, so
 shared passages yield the same anchors wherever they stand and whatever surrounds
-them. A fingerprint keeps the anchors with the smallest hashes, each with its place;
+them. A fingerprint keeps the anchors with the smallest hashes, each with its place: a
+fixed share of all, so that passages shared by long texts show, and some at least;
 two texts are alike as far as they share anchors in the same order.
 """
 
@@ -23,7 +24,8 @@ from docmart.llm.documents import slices
 from docmart.llm.wordhash import mix
 
 K, S = 16, 8
-ANCHORS = 48  #: anchors kept for a text
+ANCHORS = 48  #: anchors kept for a text at least, if it has as many
+_ALWAYS = (1 << 32) // 32  # anchors with smaller hashes are always kept
 _PART_ROWS = 20_000
 
 
@@ -67,12 +69,13 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> Fingerprint:
-    """The ANCHORS syncmers with the smallest hashes. Equal texts have equal fingerprints."""
+    """One in 32 syncmers, those with the smallest hashes, but at least ANCHORS. Equal texts have equal fingerprints."""
     places, hashes = syncmers(text)
     if not len(places) and text:  # no run has its smallest part at an edge
         places, hashes = np.zeros(1, dtype=np.int64), mix(np.array([len(text)], dtype=np.uint64)) >> np.uint64(32)
     hashes, first = np.unique(hashes, return_index=True)
-    return Fingerprint(hashes[:ANCHORS], places[first[:ANCHORS]])
+    n = max(ANCHORS, int(np.searchsorted(hashes, _ALWAYS)))
+    return Fingerprint(hashes[:n], places[first[:n]])
 
 
 def likeness(a: Fingerprint, b: Fingerprint) -> float:
@@ -84,7 +87,7 @@ def likeness(a: Fingerprint, b: Fingerprint) -> float:
     """
     if not len(a.hashes) or not len(b.hashes):
         return float(len(a.hashes) == len(b.hashes))
-    limit = min((f.hashes[-1] for f in (a, b) if len(f.hashes) == ANCHORS), default=None)
+    limit = min((max(int(f.hashes[-1]), _ALWAYS - 1) for f in (a, b) if len(f.hashes) >= ANCHORS), default=None)
     in_a, in_b = ((f.hashes <= limit).sum() if limit is not None else len(f.hashes) for f in (a, b))
     shared, i, j = np.intersect1d(a.hashes[:in_a], b.hashes[:in_b], assume_unique=True, return_indices=True)
     if not len(shared):

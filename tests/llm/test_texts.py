@@ -123,6 +123,16 @@ def test_likeness_of_a_long_text_with_many_insertions():
     assert likeness(fingerprint(" ".join(words)), fingerprint(" ".join(edited))) > 0.85
 
 
+def test_likeness_shows_a_passage_that_long_texts_share():
+    words = [f"{i * 7919 % 100003}" for i in range(42_400)]
+    one, other = words[2400:22_400], words[22_400:]
+    apart = likeness(*(fingerprint(" ".join(w)) for w in (one, other)))
+    for first in range(0, 2400, 300):
+        passage = words[first : first + 300]
+        texts = [" ".join(w[:at] + passage + w[at:]) for w, at in ((one, 5000), (other, 12_000))]
+        assert likeness(*map(fingerprint, texts)) > apart
+
+
 def test_shards_fit_their_limit(spark, small_docs, scratch_dir):
     for docs, limit in ((small_docs, 20_000), (odd_documents(spark), 500)):
         rows = with_shard(docs, limit).collect()

@@ -15,6 +15,12 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``stored`` wrote, once nothing reads it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Tie each node's larger (or other) neighbours to its smallest neighbour."""
     down = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))

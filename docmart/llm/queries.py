@@ -6,10 +6,15 @@ an operator gives texts, ids or files, the job returns digests of them by docume
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm import lengths, licences, neardup, packing, prefix_bpe, quality, sanitise, sharding, syncmers, wavelet
+from docmart.llm import (
+    ball_kmeans, lengths, licences, line_dedup, neardup, packing, prefix_bpe, prefix_trie, quality, sanitise, sharding,
+    syncmers, wavelet,
+)
 from docmart.llm.documents import read_documents
 from docmart.session import work_dir
 
@@ -79,3 +84,32 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every text."""
     return licences.scan_licences(read_documents(spark, data_dir))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of a conversation: who has it, and what sharing it saves."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    found = trie.nodes.join(prefix_trie.end_digests(trie.ends), "node", "left")
+    return found.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every vector, its error, and the error of all vectors with the same label."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding", "label")
+    rows, codebooks = ball_kmeans.vector_codes(vectors)
+    totals = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return rows.join(totals, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def texts_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because many documents have them, and a digest of what stays."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    kept = line_dedup.drop_common_lines(docs, line_dedup.line_index(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))

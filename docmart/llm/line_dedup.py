@@ -106,7 +106,7 @@ class PerfectHash(NamedTuple):
 
 
 def _bit(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    return (mix(keys + np.uint64(level) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(size)).astype(np.int64)
+    return (mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64))) % np.uint64(size)).astype(np.int64)
 
 
 def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

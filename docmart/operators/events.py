@@ -41,13 +41,20 @@ def _present(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def _iso_to_timestamp(text: Column) -> Column:
+def iso_timestamp(text: Column) -> Column:
+    """The time that ISO-8601 text with a zone names; NULL for anything else."""
     ok = text.rlike(_ISO_PATTERN)
     # fill in seconds when the text stops at minutes, so the cast accepts it
     filled = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
     return F.when(ok, filled.try_cast("timestamp"))
 
 
+def millis_timestamp(text: Column) -> Column:
+    """The time that is so many milliseconds after 1970; NULL for anything else."""
+    millis = F.when(text.rlike(_DIGITS), text.try_cast("long"))
+    return F.timestamp_millis(F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), millis))
+
+
 def decode_timestamp(value: Column) -> Column:
     """Decode one of the three accepted date forms; NULL for anything else."""
     kind = _type_of(value)
@@ -62,8 +69,8 @@ def decode_timestamp(value: Column) -> Column:
         (nl_kind == "STRING") & nl_text.rlike(_DIGITS), nl_text.try_cast("long")
     ).when(nl_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), nl_text.try_cast("long"))
     return (
-        F.when(kind == "STRING", _iso_to_timestamp(as_text))
-        .when(kind.startswith("OBJECT") & (date_kind == "STRING"), _iso_to_timestamp(date_text))
+        F.when(kind == "STRING", iso_timestamp(as_text))
+        .when(kind.startswith("OBJECT") & (date_kind == "STRING"), iso_timestamp(date_text))
         .when(kind.startswith("OBJECT") & date_kind.startswith("OBJECT"), F.timestamp_millis(F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), millis)))
     )
 

@@ -23,7 +23,7 @@ from docmart.schemas import (
     TABLE_SCHEMAS,
 )
 from docmart.session import work_dir
-from docmart.sources.collections import read_collection
+from docmart.sources.collections import read_collection, unreadable_lines
 from docmart.sources.warehouse import Warehouse, new_run_id
 
 RELOAD_COLUMNS = ("table_name", "rows_built", "rows_visible", "published")
@@ -146,11 +146,19 @@ def _reload_result(wh: Warehouse, run_id: str, published: bool) -> DataFrame:
     )
 
 
+def _set_aside_unreadable_lines(wh: Warehouse, data_dir: str, run_id: str) -> None:
+    """Store the lines of JSON exports that an attempt couldn't read: collection, line."""
+    lines = unreadable_lines(wh.spark, data_dir)
+    if lines is not None:
+        lines.write.mode("overwrite").parquet(f"{wh.root}/reports/unreadable_lines/run_id={run_id}")
+
+
 def run_full_reload(spark: SparkSession, data_dir: str, warehouse_root: str) -> DataFrame:
     """Build, write, audit and (only if clean) publish all ten tables."""
     wh = Warehouse(spark, warehouse_root)
     collections = read_all(spark, data_dir)
     run_id = new_run_id()
+    _set_aside_unreadable_lines(wh, data_dir, run_id)
     write_attempt(wh, build_tables(collections), run_id)
     written = read_attempt(wh, run_id)
     report_path = f"{wh.root}/reports/checks/run_id={run_id}"
@@ -214,6 +222,7 @@ def run_reload_with_quarantine(spark: SparkSession, data_dir: str, warehouse_roo
     """Load valid documents once each, quarantine the rest, publish together."""
     wh = Warehouse(spark, warehouse_root)
     run_id = new_run_id()
+    _set_aside_unreadable_lines(wh, data_dir, run_id)
     collections = read_all(spark, data_dir)
     loaded: dict[str, DataFrame] = {}
     quarantines, counts = [], []

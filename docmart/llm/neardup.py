@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -96,7 +97,11 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each row of a sorted partition with the first row of its band."""
+    """Pair each row of a sorted partition with the first row of its band.
+
+    The first and the last band may go on in other partitions, so their leaders are paired
+    with themselves: even a row that is alone here stays a member of its band.
+    """
     key = leader = None
     for batch in batches:
         keys, nodes = batch.column("key").to_numpy(), batch.column("node").to_numpy()
@@ -107,11 +112,16 @@ def _with_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if keys[0] == key:
             run = np.searchsorted(keys, key, side="right")
             leaders[:run] = leader
-        key, leader = keys[-1], leaders[-1]
         met = leaders != nodes
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[met]), pa.array(leaders[met]), pa.array(nodes[met])], names=["key", "a", "b"]
-        )
+        met[0] |= key is None
+        key, leader = keys[-1], leaders[-1]
+        yield _led(keys[met], leaders[met], nodes[met])
+    if key is not None:
+        yield _led([key], [leader], [leader])
+
+
+def _led(keys: np.ndarray, leaders: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, type=pa.int64()) for x in (keys, leaders, nodes)], names=["key", "a", "b"])
 
 
 def _marks(column: pa.Array) -> np.ndarray:
@@ -186,9 +196,10 @@ def _with_prefixes(often: np.ndarray, percent: int):
                 chosen = (counts[order] > 0) & (100 * most >= percent * sizes[row])
                 row, columns = row[chosen], [shingles[order][chosen], most[chosen]]
                 own = part.select(["node", "component"]).take(pa.array(row)).columns
+                marks = np.frombuffer(b"".join(part.column("marks").to_pylist()), np.int64).reshape(-1, len(_MARKS))
                 yield pa.RecordBatch.from_arrays(
-                    [*own, pa.array(sizes[row]), *map(pa.array, columns)],
-                    names=["node", "component", "size", "shingle", "most"],
+                    [*own, pa.array(sizes[row]), *map(pa.array, columns), *map(pa.array, marks[row].T)],
+                    names=["node", "component", "size", "shingle", "most", *_MARKS],
                 )
 
     return choose
@@ -207,12 +218,16 @@ def _in_cells(rows: DataFrame) -> DataFrame:
     )
     cell = F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("cell")
     side = F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2).alias("side")
-    dealt = split.select(cell, side, "node", "component", "size", "most")
+    dealt = split.select(cell, side, "node", "component", "size", "most", *_MARKS)
     return dealt.repartition("cell").sortWithinPartitions("cell", "size")
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair the rows of each cell that belong to different components and can be alike enough."""
+def _meetings(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
+    """Pair the rows of each cell that belong to different components and can be alike enough.
+
+    For every two components only the pair with the most equal signature bytes is given, and
+    whether there are others. With ``every``, each set counts as a component of its own here.
+    """
     kept = None
     for batch in chain(batches, [None]):
         rows = [] if kept is None else [kept]
@@ -225,8 +240,9 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.concatenate(rows, axis=1)
         # the last cell may go on in the next batch
         whole = rows.shape[1] if batch is None else int(np.searchsorted(rows[0], rows[0, -1]))
-        kept, (cells, sides, nodes, components, sizes, most) = rows[:, whole:], rows[:, :whole]
-        found, apart, first = [], 0, np.flatnonzero(most[:whole] >= sizes)
+        kept, (cells, sides, nodes, components, sizes, most) = rows[:, whole:], rows[:6, :whole]
+        marks = np.ascontiguousarray(rows[6:, :whole].T).view(np.uint8)
+        found, apart, first = [], 0, np.flatnonzero(most >= sizes)
         while len(first):
             apart += 1
             first = first[first + apart < whole]
@@ -236,25 +252,51 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, second = first[near], second[near]
             met = (most[second] >= sizes[first]) & (components[first] != components[second])
             met &= (sides[first] != sides[second]) | (sides[first] == 0)
-            found.append(np.sort(np.stack([nodes[first[met]], nodes[second[met]]]), axis=0))
+            found.append(_pairs(nodes, nodes if every else components, marks, first[met], second[met]))
         if found:
-            # a pair meets at many shingles
-            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            yield _merged_pairs(np.concatenate(found, axis=1))
+
+
+def _pairs(nodes: np.ndarray, components: np.ndarray, marks: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Rows of component_a, component_b, unlike signature bytes, a, b and 0, in order of components."""
+    swap = components[one] > components[other]
+    one, other = np.where(swap, other, one), np.where(swap, one, other)
+    unlike = (marks[one] != marks[other]).sum(axis=1)
+    return np.stack([components[one], components[other], unlike, nodes[one], nodes[other], np.zeros_like(one)])
+
+
+def _merged_pairs(pairs: np.ndarray) -> pa.RecordBatch:
+    """The most alike pair of every two components; the last row says if there is another."""
+    pairs = pairs[:, np.lexsort(pairs[:5][::-1])]
+    first = np.append(True, (pairs[:2, 1:] != pairs[:2, :-1]).any(axis=0))[: pairs.shape[1]]
+    starts = np.flatnonzero(first)
+    best = pairs[:, starts]
+    if len(starts):
+        differs = (pairs[3:5] != best[3:5, np.cumsum(first) - 1]).any(axis=0)
+        best[5] = np.maximum.reduceat(differs.astype(np.int64), starts)
+    return pa.RecordBatch.from_arrays(list(map(pa.array, best)), names=_PAIR_COLUMNS)
 
 
-_CELL_COLUMNS = ["cell", "side", "node", "component", "size", "most"]
+_MARKS = [f"marks_{i}" for i in range(8)]  # eight signature bytes each
+_CELL_COLUMNS = ["cell", "side", "node", "component", "size", "most", *_MARKS]
+_PAIR_COLUMNS = ["component_a", "component_b", "unlike", "a", "b", "others"]
 
 
-def _between_components(sets: DataFrame, folder: str, percent: int) -> DataFrame:
-    """All pairs of sets from different components that can be alike enough.
+def _between_components(sets: DataFrame, folder: str, percent: int, step: int, every: bool) -> DataFrame:
+    """The pairs of sets from different components that can be alike enough: a, b, others.
 
-    ``sets`` has columns node, component and shingles.
+    Without ``every`` it is the likeliest pair for every two components, and ``others`` is 1
+    if they have more. ``sets`` has columns node, component, shingles and marks.
     """
-    prefixes = sets.mapInArrow(
-        _with_prefixes(_shared_between(sets), percent), "node long, component long, size long, shingle long, most long"
+    schema = "node long, component long, size long, shingle long, most long, " + ", ".join(f"{m} long" for m in _MARKS)
+    prefixes = stored(sets.mapInArrow(_with_prefixes(_shared_between(sets), percent), schema), folder, f"prefixes-{step}")
+    met = _in_cells(prefixes).mapInArrow(partial(_meetings, every=every), ", ".join(f"{c} long" for c in _PAIR_COLUMNS))
+    pair = F.struct("a", "b")
+    best = met.groupBy("component_a", "component_b").agg(
+        F.min(F.struct("unlike", "a", "b")).alias("best"),
+        F.greatest(F.max("others"), (F.min(pair) != F.max(pair)).cast("long")).alias("others"),
     )
-    return _in_cells(stored(prefixes, folder, "prefixes")).mapInArrow(_meetings, "a long, b long").distinct()
+    return best.select("best.a", "best.b", "others")
 
 
 def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
@@ -337,7 +379,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         folder, "sets",
     )
     # at first one leader for each document; bands that this leaves apart come later
-    pairs = stored(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), folder, "pairs-0")
+    pairs = stored(met.where("a != b").groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), folder, "pairs-0")
     links = stored(_confirmed(_likely(pairs, nodes, percent), sets, percent), folder, "links-0")
     groups = _merged(wanted.select("node", F.col("node").alias("component")), links, folder, 0)
     others = _likely(_apart(met, groups), nodes, percent).join(pairs, ["a", "b"], "left_anti")
@@ -346,9 +388,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = met.select("key", F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node")
     several = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = stored(members.join(several, "key", "left_semi").select("node", "component").distinct(), folder, "unsettled")
-    pairs = stored(_between_components(unsettled.join(sets, "node"), folder, percent), folder, "pairs-2")
-    links = stored(_confirmed(pairs, sets, percent), folder, "links-2")
-    groups = _merged(groups, links, folder, 2)
+    marks = nodes.select("node", F.substring("marks", 1, 8 * len(_MARKS)).alias("marks"))
+    # one pair joins most components that belong together; only what stays apart is compared in full
+    for step, every in ((2, False), (3, True)):
+        own = unsettled.join(sets, "node").join(marks, "node")
+        pairs = stored(_between_components(own, folder, percent, step, every), folder, f"pairs-{step}")
+        links = stored(_confirmed(pairs.select("a", "b"), sets, percent), folder, f"links-{step}")
+        groups = _merged(groups, links, folder, step)
+        apart = _with_components(pairs.where("others = 1").select("a", "b"), groups).where("component_a != component_b")
+        apart = apart.select(F.explode(F.array("component_a", "component_b")).alias("component")).distinct()
+        unsettled = groups.join(unsettled.select("node"), "node", "left_semi").join(apart, "component", "left_semi")
     named = nodes.join(groups, "node", "left").select("set_key", "first_id", F.coalesce("component", "node").alias("group"))
     smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     found = named.join(smallest, "group").select("set_key", "component_id")

@@ -2,6 +2,7 @@
 
 import os
 import re
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -92,25 +93,53 @@ def test_links_among_documents_that_share_a_passage(spark):
     assert found(near_duplicates(spark.createDataFrame(rows, SCHEMA))) == expected
 
 
+def meet(cells, every):
+    schema = ", ".join(f"{c} long" for c in neardup._PAIR_COLUMNS)
+    return cells.mapInArrow(partial(neardup._meetings, every=every), schema).collect()
+
+
 def test_frequent_shingles_are_split_and_still_meet(spark, monkeypatch):
     monkeypatch.setattr(neardup, "_CELL", 10)
-    rows = spark.range(60).selectExpr("id as node", "id % 50 as component", "100L as size", "7L as shingle", "110L as most")
+    marks = [f"id % {i + 3} as {m}" for i, m in enumerate(neardup._MARKS)]
+    rows = spark.range(60).selectExpr("id as node", "id % 50 as component", "100L as size", "7L as shingle", "110L as most", *marks)
     cells = neardup._in_cells(rows)
     assert cells.groupBy("cell").count().agg({"count": "max"}).first()[0] < 60
-    pairs = [(r.a, r.b) for r in cells.mapInArrow(neardup._meetings, "a long, b long").collect()]
+    pairs = [(r.a, r.b) for r in meet(cells, True)]
     assert sorted(set(pairs)) == [(a, b) for a in range(60) for b in range(a + 1, 60) if b - a != 50]
     assert len(pairs) == len(set(pairs))
+    met = {(r.component_a, r.component_b) for r in meet(cells, False)}
+    assert met == {(a, b) for a in range(50) for b in range(a + 1, 50)}
 
 
 def test_rows_of_a_cell_meet_once_and_across_batches():
     def batch(*rows):
         return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=neardup._CELL_COLUMNS)
 
+    same, other = (7,) * 8, (7,) * 7 + (8,)
     batches = [
-        batch((1, 0, 14, 14, 60, 70), (1, 0, 13, 13, 80, 100), (1, 0, 10, 10, 100, 120)),
-        batch((1, 0, 11, 10, 100, 120), (1, 0, 12, 12, 110, 90), (2, 0, 15, 15, 80, 100)),
-        batch((2, 0, 13, 13, 80, 100), (3, 0, 13, 13, 80, 100)),
+        batch((1, 0, 14, 14, 60, 70, *same), (1, 0, 13, 13, 80, 100, *same), (1, 0, 10, 10, 100, 120, *other)),
+        batch((1, 0, 11, 10, 100, 120, *same), (1, 0, 12, 12, 110, 90, *same), (2, 0, 15, 15, 80, 100, *same)),
+        batch((2, 0, 13, 13, 80, 100, *same), (3, 0, 13, 13, 80, 100, *same)),
     ]
-    found = [tuple(p.values()) for b in neardup._meetings(iter(batches)) for p in b.to_pylist()]
     # 10 and 11 are one component, 14 is too small, 12 shares too little with sets of its size, 15 is in another cell
-    assert sorted(found) == [(10, 13), (11, 13), (13, 15)]
+    found = [tuple(p.values()) for b in neardup._meetings(iter(batches), True) for p in b.to_pylist()]
+    assert sorted(f[3:5] for f in found) == [(10, 13), (11, 13), (13, 15)]
+    found = [tuple(p.values()) for b in neardup._meetings(iter(batches), False) for p in b.to_pylist()]
+    assert sorted(found) == [(10, 13, 0, 11, 13, 1), (13, 15, 0, 13, 15, 0)]
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 200])
+def test_bands_may_be_split_anywhere(spark, partitions):
+    # made up: two texts that differ in one word, and a few others
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words), None), (2, " ".join([*words[:100], "other", *words[101:]]), None)]
+    rows += [(i, f"text {i} has nothing in common {i * 7} with {i * 31}", None) for i in range(3, 9)]
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert found(near_duplicates(spark.createDataFrame(rows, SCHEMA))) == by_all_pairs([r[:2] for r in rows])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

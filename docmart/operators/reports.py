@@ -532,3 +532,48 @@ def also_viewed_products(sessions: DataFrame, top: int = 5, min_shared: int = 3)
     best = Window.partitionBy("product_id").orderBy(F.desc("overlap"), "also_viewed_id")
     ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.select("product_id", "rank", "also_viewed_id", "shared_sessions", "overlap")
+
+
+def active_users_any_period(sessions: DataFrame) -> DataFrame:
+    """Different users active in every period of days: first_day, last_day, active_users.
+
+    Someone counts on the first day of a period on which they are active, that is where
+    their previous active day lies before the period. So users are only counted by their
+    pairs of neighbouring active days, and periods are sums over these few numbers.
+    """
+    known = sessions.where("user_id is not null and start_time is not null")
+    user_days = known.select("user_id", utc_date(F.col("start_time")).alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+    returns = user_days.select("day", before.alias("since")).groupBy("since", "day").agg(F.count("*").alias("users"))
+    # from here on rows are pairs of days, whatever the number of users
+    days = returns.agg(F.array_sort(F.collect_set("day")).alias("days")).select("days", F.posexplode("days").alias("i", "first_day"))
+    periods = days.select(
+        "first_day",
+        F.when(F.col("i") > 0, F.get("days", F.col("i") - 1)).alias("day_before"),
+        F.explode(F.slice("days", F.col("i") + 1, F.size("days"))).alias("last_day"),
+    )
+    same = periods.day_before.eqNullSafe(returns.since) & (periods.last_day == returns.day)
+    found = periods.join(returns, same, "left").select("first_day", "last_day", F.coalesce("users", F.lit(0)).alias("users"))
+    # users of last_day who were last active before first_day
+    new = F.sum("users").over(Window.partitionBy("last_day").orderBy("first_day"))
+    total = F.sum("new").over(Window.partitionBy("first_day").orderBy("last_day"))
+    return found.withColumn("new", new).select("first_day", "last_day", total.alias("active_users"))
+
+
+def ticket_history(tickets: DataFrame) -> DataFrame:
+    """Every version of each ticket with the time span in which it held.
+
+    Versions are ordered by ``updated_at``, null first. Of several with the same time only
+    one counts: that with most messages, then the greatest status, issue type and user.
+    """
+    count = F.coalesce(F.size("messages"), F.lit(0)).cast("long")
+    rank = F.struct(count.alias("messages"), "status", "issue_type", "user_id")
+    counted = tickets.groupBy("ticket_id", "updated_at").agg(F.max(rank).alias("kept"))
+    order = Window.partitionBy("ticket_id").orderBy(F.col("updated_at").asc_nulls_first())
+    return counted.select(
+        "ticket_id",
+        F.row_number().over(order).alias("version"),
+        "kept.user_id", "kept.status", "kept.issue_type", "kept.messages",
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(order).alias("valid_to"),
+    )

@@ -220,10 +220,13 @@ RELOAD_QUARANTINE_COLUMNS = (
 
 def run_reload_with_quarantine(spark: SparkSession, data_dir: str, warehouse_root: str) -> DataFrame:
     """Load valid documents once each, quarantine the rest, publish together."""
-    wh = Warehouse(spark, warehouse_root)
-    run_id = new_run_id()
+    wh, run_id = Warehouse(spark, warehouse_root), new_run_id()
     _set_aside_unreadable_lines(wh, data_dir, run_id)
-    collections = read_all(spark, data_dir)
+    return load_valid_documents(wh, read_all(spark, data_dir), run_id)
+
+
+def load_valid_documents(wh: Warehouse, collections: dict[str, DataFrame], run_id: str) -> DataFrame:
+    """``reload_with_quarantine`` over collections that are already read."""
     loaded: dict[str, DataFrame] = {}
     quarantines, counts = [], []
     for name in COLLECTIONS:
@@ -274,6 +277,12 @@ def reload_with_quarantine(
     return run_reload_with_quarantine(spark, data_dir, root)
 
 
+def restore_previous_load(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
+    """Bring back the load of all ten tables that was published before the current one."""
+    wh = Warehouse(spark, warehouse_root)
+    return read_attempt(wh, wh.restore_previous())
+
+
 def _refresh_mart(
     spark: SparkSession, warehouse_root: str, mart: str, result: DataFrame, key: list[str]
 ) -> DataFrame:

@@ -39,6 +39,16 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.purchase_funnel(_sessions(spark, data_dir))
 
 
+def active_users_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of different users active in every period of days."""
+    return reports.active_users_any_period(_sessions(spark, data_dir))
+
+
+def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each ticket with the time span in which it held."""
+    return reports.ticket_history(_tickets(spark, data_dir))
+
+
 def ticket_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time from ticket creation to the first support reply."""
     return reports.ticket_first_response(_tickets(spark, data_dir))
@@ -323,3 +333,22 @@ def ticket_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def also_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each product that regular shoppers view in the same sessions."""
     return reports.also_viewed_products(read_shared_table(spark, data_dir, "shopper_session_docs"))
+
+ACTIVE_USERS_ANY_PERIOD_SQL = """
+WITH active AS (SELECT DISTINCT user_id, CAST(start_time AS DATE) AS day FROM session_docs
+                WHERE user_id IS NOT NULL AND start_time IS NOT NULL),
+days AS (SELECT DISTINCT day FROM active)
+SELECT f.day AS first_day, l.day AS last_day, count(DISTINCT user_id)::BIGINT AS active_users
+FROM days f JOIN days l ON f.day <= l.day JOIN active a ON a.day BETWEEN f.day AND l.day
+GROUP BY ALL
+"""
+
+TICKET_HISTORY_SQL = """
+WITH ranked AS (
+  SELECT *, coalesce(len(messages), 0)::BIGINT AS n, row_number() OVER (PARTITION BY ticket_id, updated_at
+    ORDER BY coalesce(len(messages), 0) DESC, status DESC NULLS LAST, issue_type DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+  FROM ticket_docs)
+SELECT ticket_id, row_number() OVER w::INTEGER AS version, user_id, status, issue_type, n AS messages,
+       updated_at AS valid_from, lead(updated_at) OVER w AS valid_to
+FROM ranked WHERE rn = 1 WINDOW w AS (PARTITION BY ticket_id ORDER BY updated_at NULLS FIRST)
+"""

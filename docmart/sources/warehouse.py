@@ -79,6 +79,19 @@ class Warehouse:
         ).withColumn("published_at", F.current_timestamp())
         row.coalesce(1).write.mode("append").parquet(self._log_path())
 
+    def restore_previous(self) -> str:
+        """Make the run that was published before the visible one visible again.
+
+        All tables go back together, and nothing is copied. Restoring again goes one run
+        further back. Without an earlier run it fails and changes nothing.
+        """
+        runs = self.published_runs()
+        earlier = runs[: runs.index(runs[-1])] if runs else []
+        if not earlier:
+            raise ValueError(f"no earlier load of {self.root} to restore")
+        self.publish(earlier[-1])
+        return earlier[-1]
+
     def _next_seq(self) -> int:
         log = self._log()
         if log is None:

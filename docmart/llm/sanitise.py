@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.llm.components import stored
-from docmart.llm.documents import SIEVE_MASK, sieve, slices
+from docmart.llm.documents import SIEVE_MASK, sieve, slices, unused
 from docmart.llm.wordhash import NOT_ALPHANUMERIC, combine, hash_words, mix, scan_words
 from docmart.session import work_dir
 
@@ -183,9 +183,11 @@ def with_sanitised(
     counts as disclosing in texts that hold the identifier it reveals, and only if
     fewer than ``chance`` terms would meet an identifier as often by chance; it becomes ``<TERM>``, or nothing
     from ``remove_at`` on. A null text has no spans and stays null. Repeated rows get
-    equal results. Columns that already have these names are replaced.
+    equal results. Columns that already have these names are replaced, all others stay. An
+    empty table gives no rows.
     """
     docs = docs.drop(*_ADDED)
+    key_column, terms_column = unused("text_key", docs.columns), unused("terms", docs.columns)
     folder = work_dir(docs.sparkSession, "sanitise")
     keyed = docs.select("text", F.xxhash64("text").alias("text_key"))
     mentions = stored(
@@ -196,17 +198,17 @@ def with_sanitised(
     revealed = (
         mentions.select("text_key", F.explode("entities").alias("entity")).distinct().join(terms, "entity")
         .groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
-        .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("_terms"))
+        .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias(terms_column))
     )
     # once written its size is known, and Spark broadcasts it only if that is small
-    revealed = stored(revealed.withColumnRenamed("text_key", "_key"), folder, "revealed")
-    joined = docs.join(revealed, F.xxhash64(docs["text"]) == revealed["_key"], "left").drop("_key")
+    revealed = stored(revealed.withColumnRenamed("text_key", key_column), folder, "revealed")
+    joined = docs.join(revealed, F.xxhash64(docs["text"]) == revealed[key_column], "left").drop(key_column)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows = [_clean(t, dict(m or ()), remove_at) for t, m in zip(*(batch.column(c).to_pylist() for c in ("text", "_terms")))]
+            rows = [_clean(t, dict(m or ()), remove_at) for t, m in zip(*(batch.column(c).to_pylist() for c in ("text", terms_column)))]
             added = [pa.array(c, type=pa.int64() if t == "long" else pa.string()) for c, t in zip(zip(*rows), _ADDED.values())]
-            kept = batch.drop_columns(["_terms"])
+            kept = batch.drop_columns([terms_column])
             yield pa.RecordBatch.from_arrays([*kept.columns, *added], names=[*kept.schema.names, *_ADDED])
 
     schema = docs.schema

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docmart.llm.documents import unused
+
 _STEP = 12  # bits counted at once below a prefix that is still too large
 
 
@@ -78,8 +80,9 @@ def with_shard(docs: DataFrame, limit: int) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array(found), pa.array(depths[found])], names=["shard", "depth"])
 
     place = F.arrow_udf(look_up, "shard long, depth int")
-    placed = docs.withColumn("_place", place(F.xxhash64("doc_id", "text"))).withColumn("n_bytes", size)
-    return placed.withColumns({"shard": F.col("_place.shard"), "shard_depth": F.col("_place.depth")}).drop("_place")
+    found = unused("place", docs.columns)
+    placed = docs.withColumn(found, place(F.xxhash64("doc_id", "text"))).withColumn("n_bytes", size)
+    return placed.withColumns({"shard": F.col(f"{found}.shard"), "shard_depth": F.col(f"{found}.depth")}).drop(found)
 
 
 def write_shards(docs: DataFrame, path: str, limit: int) -> None:

@@ -152,6 +152,13 @@ def test_shards_fit_their_limit(spark, small_docs, scratch_dir):
     assert with_shard(no_documents(spark), 10).count() == 0
 
 
+def test_columns_named_like_internal_ones_stay(spark):
+    schema = "doc_id long, text string, text_key string, terms string, _key string, _terms string, place string, Place_ string, _place string"
+    docs = spark.createDataFrame([(1, "write to a@example.com", *"abcdefg"), (2, None, *"abcdefg")], schema)
+    for result in (with_sanitised(docs), with_shard(docs, 5)):
+        assert result.select(docs.columns).exceptAll(docs).isEmpty() and result.count() == 2
+
+
 def test_licences(spark, small_docs):
     made = spark.createDataFrame(
         [

@@ -28,7 +28,7 @@ FUNNEL_STEPS = (
     ("checkout", "checkout_started"),
     ("purchased", "purchase"),
 )
-PRODUCT_PAGE = r"^/products/prod_[0-9]{5}$"
+PRODUCT_PAGE = r"\A/products/prod_[0-9]{5}\z"
 VISIT_GAP_MICROS = 30 * 60 * 1_000_000
 
 

@@ -153,8 +153,13 @@ def _set_aside_unreadable_lines(wh: Warehouse, data_dir: str, run_id: str) -> No
         lines.write.mode("overwrite").parquet(f"{wh.root}/reports/unreadable_lines/run_id={run_id}")
 
 
-def run_full_reload(spark: SparkSession, data_dir: str, warehouse_root: str) -> DataFrame:
-    """Build, write, audit and (only if clean) publish all ten tables."""
+def run_full_reload(
+    spark: SparkSession, data_dir: str, warehouse_root: str, resumed: tuple[str, ...] = ()
+) -> DataFrame:
+    """Build, write, audit and (only if clean) publish all ten tables.
+
+    ``resumed`` names stopped attempts that this run takes the place of, for its report.
+    """
     wh = Warehouse(spark, warehouse_root)
     collections = read_all(spark, data_dir)
     run_id = new_run_id()
@@ -163,6 +168,9 @@ def run_full_reload(spark: SparkSession, data_dir: str, warehouse_root: str) ->
     written = read_attempt(wh, run_id)
     report_path = f"{wh.root}/reports/checks/run_id={run_id}"
     findings(collections, written).write.mode("overwrite").parquet(report_path)
+    if resumed:
+        attempts = spark.createDataFrame([(r,) for r in resumed], "stopped_run string")
+        attempts.write.mode("overwrite").parquet(f"{wh.root}/reports/stopped_attempts/run_id={run_id}")
     clean = spark.read.schema(FINDINGS_SCHEMA).parquet(report_path).limit(1).count() == 0
     if clean:
         wh.publish(run_id)
@@ -203,10 +211,10 @@ def resume_full_reload(spark: SparkSession, data_dir: str, warehouse_root: str)
 
     A stopped attempt's tables sit under a run id that was never published,
     so readers never see them and the new run never counts them; the rerun
-    writes a fresh run and publishes it at most once.
+    writes a fresh run and publishes it at most once. The run's report
+    ``stopped_attempts`` names them.
     """
-    unfinished_attempts(spark, warehouse_root)
-    return run_full_reload(spark, data_dir, warehouse_root)
+    return run_full_reload(spark, data_dir, warehouse_root, tuple(unfinished_attempts(spark, warehouse_root)))
 
 
 RELOAD_QUARANTINE_COLUMNS = (
@@ -515,19 +523,14 @@ def cluster_tables_by_key(
 
     Returns each stored table's layout and row count, read from the catalog.
     """
-    from docmart.sources.exports import LAYOUTS, write_clustered
+    from docmart.sources.exports import stored_layout, write_clustered
 
     root = (location or work_dir(spark, "clustered")).rstrip("/")
     database = "docmart_clustered"
     saved = write_clustered(spark, build_tables(read_all(spark, data_dir)), root, database, buckets)
     parts = []
     for full in saved:
-        name = full.split(".", 1)[1]
-        bucket_cols, sort_cols, part_cols = LAYOUTS[name]
-        layout = (
-            f"bucketed {buckets} by {','.join(bucket_cols) or '-'}; sorted by {','.join(sort_cols)}; "
-            f"partitioned by {','.join(part_cols) or '-'}"
-        )
+        name, layout = full.split(".", 1)[1], stored_layout(spark, full)
         parts.append(
             spark.table(full).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"), F.lit(layout).alias("layout"), "rows"

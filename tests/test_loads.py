@@ -33,6 +33,15 @@ def test_resume_after_stopped_attempt(spark, scratch_dir):
     once = _result(loads.resume_full_reload(spark, data, wh_root))
     again = _result(loads.resume_full_reload(spark, data, wh_root))
     assert once == again and once["user_sessions"] == (5, 5, True)
+    stopped = spark.read.parquet(f"{wh_root}/reports/stopped_attempts").collect()
+    assert [r.stopped_run for r in stopped] == ["00000000000000001-stopped"] * 2
+
+
+def test_layouts_are_read_from_the_catalog(spark, scratch_dir):
+    write_clean_folder(spark, f"{scratch_dir}/given")
+    rows = {r.table_name: r for r in loads.cluster_tables_by_key(spark, f"{scratch_dir}/given", f"{scratch_dir}/to", buckets=3).collect()}
+    assert rows["support_tickets"].layout == "bucketed 3 by ticket_id; sorted by ticket_id; partitioned by status"
+    assert (rows["event_logs"].layout, rows["event_logs"].rows) == ("partitioned by event_date", 2)
 
 
 def test_refresh_and_erase(spark, scratch_dir):

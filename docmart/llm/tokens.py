@@ -15,6 +15,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
+import numpy as np
+import pyarrow as pa
+
+from docmart.llm.wordhash import hash_spans, text_buffer
+
 _BREAK = re.compile(r" (?=\S)")
 _MARKS = ".,!?|*%$&#;:"
 _CACHED = 800_000
@@ -89,6 +94,67 @@ class PieceCache:
         return [b"".join(p if isinstance(p, bytes) else b"".join(map(get, p)) for p in parts) for parts in out]
 
 
+_LONGEST = 100  # bytes of a piece that is worth remembering
+_REMEMBERED = 1_500_000  # about 250 MB
+
+#: Bytes that can't begin white space, nor be one. A few others can't either, but fewer cuts do no harm.
+_SOLID = np.ones(256, dtype=bool)
+_SOLID[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
+
+
+class BatchEncoder:
+    """Encode many texts at once: their pieces are found, hashed and put together as arrays.
+
+    So Python looks only at the distinct pieces of a batch. Up to ``_REMEMBERED`` short ones
+    are kept for later batches, by 64-bit hash.
+    """
+
+    def __init__(self, encode_new):
+        self._encode_new = encode_new
+        self._pieces = PieceCache(encode_new)
+        self._known: dict[int, bytes] = {}
+
+    def _encode_strings(self, strings: list[str]) -> list[bytes]:
+        words = [s[0] == " " and len(s) <= _LONGEST for s in strings]
+        tails = {s[1:] for s, is_word in zip(strings, words) if is_word}
+        if tails:
+            self._pieces._learn(tails)
+        others = iter(self._encode_new([s for s, is_word in zip(strings, words) if not is_word]))
+        known = self._pieces._after_space
+        return [known[s[1:]] if is_word else next(others) for s, is_word in zip(strings, words)]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of every text as little-endian 32-bit integers; a null text has none."""
+        data, offsets = text_buffer(pa.array(texts, type=pa.large_string()))
+        if not len(data):
+            return [b""] * len(texts)
+        cuts = np.zeros(len(data), dtype=bool)
+        cuts[:-1] = (data[:-1] == 0x20) & _SOLID[data[1:]]
+        filled = offsets[:-1] < offsets[1:]
+        cuts[offsets[1:][filled] - 1] = False  # what follows belongs to another text
+        cuts[offsets[:-1][filled]] = True
+        starts = np.flatnonzero(cuts)
+        ends = np.append(starts[1:], len(data))
+        hashes, first, piece = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        ids = list(map(self._known.get, hashes.tolist()))
+        missing = [i for i, own in enumerate(ids) if own is None]
+        text, at = data.tobytes(), first[missing]
+        spans = [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+        if len(self._known) + len(missing) > _REMEMBERED:
+            self._known.clear()
+        for i, key, span, own in zip(missing, hashes[missing].tolist(), spans, self._encode_strings([s.decode() for s in spans])):
+            ids[i] = own
+            if len(span) <= _LONGEST:
+                self._known[key] = own
+        # every piece's ids are a stretch of all distinct ones
+        table, sizes = np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        before, lengths = np.cumsum(sizes) - sizes, sizes[piece]
+        after = np.append(0, np.cumsum(lengths))
+        found = table[np.repeat(before[piece] - after[:-1], lengths) + np.arange(after[-1])].tobytes()
+        bounds = (4 * after[np.searchsorted(starts, offsets)]).tolist()
+        return [found[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
 def _byte_symbols() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary.
 
@@ -100,7 +166,7 @@ def _byte_symbols() -> dict[int, str]:
 
 
 @lru_cache(maxsize=2)
-def token_cache(path: str) -> PieceCache:
+def token_cache(path: str) -> BatchEncoder:
     """The encoder for one tokenizer file, kept for the life of a Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -122,4 +188,4 @@ def token_cache(path: str) -> PieceCache:
             for i, s in enumerate(strings)
         ]
 
-    return PieceCache(encode_new)
+    return BatchEncoder(encode_new)

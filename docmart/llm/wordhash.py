@@ -90,10 +90,10 @@ def scan_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     cuts = cuts[inside[cuts] & inside[cuts + 1]]
     if len(cuts):
         starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
-    return Words(_hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data, offsets)
+    return Words(hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash modulo 2**64 of data[start:end] for sorted, disjoint spans."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0

@@ -52,6 +52,14 @@ def test_long_texts_are_cut_where_no_token_crosses():
     assert b"".join(b for s in segments(text, 50) for b in cache.encode([s])) == cache.encode([text])[0]
 
 
+def test_long_pieces_are_not_remembered(whole):
+    encoder = token_cache(default_tokenizer())
+    texts = [chr(0x4E00 + i) * 3000 + f" end{i} " for i in range(200)] + ["", None, " ", "a ", " b", "  c  "]
+    assert encoder.encode(texts) == [packed(whole(t)) for t in texts]
+    assert all(len(own) <= 4 * 100 for own in encoder._known.values())
+    assert max(map(len, encoder._pieces._after_space)) <= 100
+
+
 @pytest.mark.parametrize("n,top", [(0, 1), (1, 1), (513, 2), (5000, 50_000), (4096, 1 << 20)])
 def test_wavelet_matrix(n, top):
     ids = np.random.default_rng(n).integers(0, top, n).astype(np.uint32)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -44,19 +45,19 @@ def segments(text: str, size: int = _SEGMENT) -> Iterator[str]:
 
 
 class PieceCache:
-    """Encode texts piece by piece, remembering up to ``_CACHED`` pieces.
+    """Encode texts piece by piece, remembering up to ``most`` pieces.
 
     ``encode_new`` turns a list of new strings into the ids of each, as bytes.
     """
 
-    def __init__(self, encode_new):
-        self._encode_new = encode_new
+    def __init__(self, encode_new, most: int = _CACHED):
+        self._encode_new, self._most = encode_new, most
         self._after_space: dict[str, bytes] = {}
         self._marks: dict[str, bytes] = {"": b""}
 
     def _learn(self, pieces: set[str]) -> None:
         known = self._after_space
-        if len(known) + len(pieces) > _CACHED:
+        if len(known) + len(pieces) > self._most:
             known.clear()
         new = [p for p in pieces if p not in known]
         # marks after a letter or digit are always tokens of their own
@@ -66,7 +67,7 @@ class PieceCache:
             known.update(zip(many, self._encode_new([" " + c for c in many])))
         tails = {p[len(c) :] for p, c in zip(new, cores)} - self._marks.keys()
         if tails:
-            if len(self._marks) + len(tails) > _CACHED:
+            if len(self._marks) + len(tails) > self._most:
                 self._marks = {"": b""}
                 tails = {p[len(c) :] for p, c in zip(new, cores)} - {""}
             tails = list(tails)
@@ -94,25 +95,46 @@ class PieceCache:
         return [b"".join(p if isinstance(p, bytes) else b"".join(map(get, p)) for p in parts) for parts in out]
 
 
-_LONGEST = 100  # bytes of a piece that is worth remembering
-_REMEMBERED = 1_500_000  # about 250 MB
+_LONGEST = 100  # characters of a piece that is worth taking apart
+_REMEMBERED = 1_500_000  # pieces; with their ids they take about 50 MB
 
 #: Bytes that can't begin white space, nor be one. A few others can't either, but fewer cuts do no harm.
 _SOLID = np.ones(256, dtype=bool)
 _SOLID[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
+_MARK, _ALNUM = (np.isin(np.arange(256), list(chars)) for chars in (_MARKS.encode(), (string.digits + string.ascii_letters).encode()))
 
 
 class BatchEncoder:
     """Encode many texts at once: their pieces are found, hashed and put together as arrays.
 
-    So Python looks only at the distinct pieces of a batch. Up to ``_REMEMBERED`` short ones
-    are kept for later batches, by 64-bit hash.
+    So only new pieces are looked at one by one. The ids of earlier ones are kept in arrays,
+    by 64-bit hash, until these are full; then it starts again with empty ones.
     """
 
     def __init__(self, encode_new):
         self._encode_new = encode_new
-        self._pieces = PieceCache(encode_new)
-        self._known: dict[int, bytes] = {}
+        self._pieces = PieceCache(encode_new, most=100_000)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(0, np.uint64)  # in order
+        self._places = np.zeros((2, 0), np.int64)  # first of its ids, and how many
+        self._ids = np.zeros(0, np.uint32)
+
+    def _remember(self, hashes: np.ndarray, ids: list[bytes]) -> None:
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        places = np.stack([len(self._ids) + np.cumsum(sizes) - sizes, sizes])
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), np.uint32)])
+        both = np.concatenate([self._hashes, hashes])
+        order = np.argsort(both, kind="stable")  # two sorted runs
+        self._hashes, self._places = both[order], np.concatenate([self._places, places], axis=1)[:, order]
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash is, and whether it is there."""
+        at = np.searchsorted(self._hashes, hashes)
+        inside = at < len(self._hashes)
+        inside[inside] = self._hashes[at[inside]] == hashes[inside]
+        return at, inside
 
     def _encode_strings(self, strings: list[str]) -> list[bytes]:
         words = [s[0] == " " and len(s) <= _LONGEST for s in strings]
@@ -130,27 +152,24 @@ class BatchEncoder:
             return [b""] * len(texts)
         cuts = np.zeros(len(data), dtype=bool)
         cuts[:-1] = (data[:-1] == 0x20) & _SOLID[data[1:]]
+        cuts[1:] |= _ALNUM[data[:-1]] & _MARK[data[1:]]
         filled = offsets[:-1] < offsets[1:]
-        cuts[offsets[1:][filled] - 1] = False  # what follows belongs to another text
+        cuts[offsets[1:][filled] - 1] &= data[offsets[1:][filled] - 1] != 0x20  # what follows belongs to another text
         cuts[offsets[:-1][filled]] = True
         starts = np.flatnonzero(cuts)
         ends = np.append(starts[1:], len(data))
         hashes, first, piece = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        ids = list(map(self._known.get, hashes.tolist()))
-        missing = [i for i, own in enumerate(ids) if own is None]
-        text, at = data.tobytes(), first[missing]
-        spans = [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-        if len(self._known) + len(missing) > _REMEMBERED:
-            self._known.clear()
-        for i, key, span, own in zip(missing, hashes[missing].tolist(), spans, self._encode_strings([s.decode() for s in spans])):
-            ids[i] = own
-            if len(span) <= _LONGEST:
-                self._known[key] = own
-        # every piece's ids are a stretch of all distinct ones
-        table, sizes = np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        before, lengths = np.cumsum(sizes) - sizes, sizes[piece]
+        if len(self._hashes) + len(hashes) > _REMEMBERED or len(self._ids) > 4 * _REMEMBERED:
+            self._forget()
+        missing = ~self._find(hashes)[1]
+        if missing.any():
+            text, at = data.tobytes(), first[missing]
+            strings = [text[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+            self._remember(hashes[missing], self._encode_strings(strings))
+        # every piece's ids are a stretch of all known ones
+        before, lengths = self._places[:, self._find(hashes)[0][piece]]
         after = np.append(0, np.cumsum(lengths))
-        found = table[np.repeat(before[piece] - after[:-1], lengths) + np.arange(after[-1])].tobytes()
+        found = self._ids[np.repeat(before - after[:-1], lengths) + np.arange(after[-1])].tobytes()
         bounds = (4 * after[np.searchsorted(starts, offsets)]).tolist()
         return [found[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from docmart.llm import tokens
 from docmart.llm.lengths import context_limits, length_histogram, length_quantile, truncated_total
 from docmart.llm.packing import pack_documents, piece_lengths
 from docmart.llm.prefix_bpe import PATTERN, EditableText, decode_ids, default_ranks, encode_texts, load_ranks, prefix_encoder
@@ -52,11 +53,14 @@ def test_long_texts_are_cut_where_no_token_crosses():
     assert b"".join(b for s in segments(text, 50) for b in cache.encode([s])) == cache.encode([text])[0]
 
 
-def test_long_pieces_are_not_remembered(whole):
+def test_memory_is_bounded_in_long_pieces(whole, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED", 20_000)
     encoder = token_cache(default_tokenizer())
     texts = [chr(0x4E00 + i) * 3000 + f" end{i} " for i in range(200)] + ["", None, " ", "a ", " b", "  c  "]
-    assert encoder.encode(texts) == [packed(whole(t)) for t in texts]
-    assert all(len(own) <= 4 * 100 for own in encoder._known.values())
+    for first in range(0, len(texts), 10):
+        some = texts[first : first + 10]
+        assert encoder.encode(some) == [packed(whole(t)) for t in some]
+        assert len(encoder._ids) < 4 * 20_000 + sum(len(own) for own in encoder.encode(some))
     assert max(map(len, encoder._pieces._after_space)) <= 100
 
 

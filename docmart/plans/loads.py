@@ -369,31 +369,26 @@ _USER_PARENTS = {
 }
 
 
-def erase_user(tables: dict[str, DataFrame], user_id: str) -> dict[str, DataFrame]:
-    """The ten tables without one user's parent rows and all their children.
+def run_erase_user(spark: SparkSession, warehouse_root: str, user_id: str) -> DataFrame:
+    """Publish the stored tables without ``user_id``, writing only the buckets that hold their rows.
 
-    Removed keys are joined back with a shuffle anti join, never broadcast:
-    one user may own a large share of all sessions.
+    Removed keys are joined with the child rows by a shuffle, never broadcast: one user may
+    own a large share of all sessions.
     """
-    out = dict(tables)
-    removed_keys: dict[str, DataFrame] = {}
+    wh, run_id = Warehouse(spark, warehouse_root), new_run_id()
+    base = wh.published_run()
+    before = read_attempt(wh, base)
+    parts = {name: wh.parts(name, base) for name in TABLE_ORDER}
+    of_user = F.col("user_id").eqNullSafe(F.lit(user_id))
     for parent, key in _USER_PARENTS.items():
-        rows = tables[parent]
-        removed_keys[parent] = rows.where(F.col("user_id") == user_id).select(key).distinct()
-        out[parent] = rows.where(~F.col("user_id").eqNullSafe(F.lit(user_id)))
-    for child, (parent, key) in FOREIGN_KEYS.items():
-        out[child] = tables[child].join(removed_keys[parent], key, "left_anti")
-    return out
-
-
-def run_erase_user(spark: SparkSession, warehouse_root: str, user_id: str) -> DataFrame:
-    """Rewrite the published tables without ``user_id`` and publish the result."""
-    wh = Warehouse(spark, warehouse_root)
-    before_run = wh.published_run()
-    before = read_attempt(wh, before_run)
-    after = erase_user(before, user_id)
-    run_id = new_run_id()
-    write_attempt(wh, after, run_id)
+        gone = before[parent].where(of_user).select(key).distinct()
+        removals = {parent: lambda rows: rows.where(~of_user)}
+        for child, (owner, _) in FOREIGN_KEYS.items():
+            if owner == parent:
+                removals[child] = lambda rows, key=key, gone=gone: rows.join(gone, key, "left_anti")
+        for name, keep in removals.items():
+            parts[name] = wh.replace_rows(name, TABLE_SCHEMAS[name], gone, key, keep, None, parts[name], run_id)
+    wh.take_over(run_id, parts)
     wh.publish(run_id)
     b = checks.table_counts(before).select("table_name", F.col("target_rows").alias("rows_before"))
     a = checks.table_counts(read_attempt(wh, run_id)).select(

@@ -61,7 +61,7 @@ def _unshared(parts: Parts, other: Parts) -> Parts:
     return Parts(parts.buckets, {b: run for b, run in parts.stored_in.items() if other.stored_in.get(b) != run})
 
 
-def load_changed_documents(wh: Warehouse, collections: dict[str, DataFrame], buckets: int = 64) -> DataFrame:
+def load_changed_documents(wh: Warehouse, collections: dict[str, DataFrame], buckets: int = 16) -> DataFrame:
     """Bring the published tables up to date with ``collections``, all together or not at all.
 
     Invalid documents are kept with the rules that they break in ``quarantine_<collection>``,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docmart.operators import events, reports
+from docmart.operators.paths import frequent_paths
 from docmart.sources.collections import read_collection, read_shared_table
 
 
@@ -352,3 +353,8 @@ SELECT ticket_id, row_number() OVER w::INTEGER AS version, user_id, status, issu
        updated_at AS valid_from, lead(updated_at) OVER w AS valid_to
 FROM ranked WHERE rn = 1 WINDOW w AS (PARTITION BY ticket_id ORDER BY updated_at NULLS FIRST)
 """
+
+
+def action_paths_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of actions that many sessions share, and how often a purchase follows each."""
+    return frequent_paths(_sessions(spark, data_dir), "purchase")

@@ -111,7 +111,7 @@ class Warehouse:
         added: DataFrame | None,
         base: Parts,
         run_id: str,
-        buckets: int = 64,
+        buckets: int = 16,
     ) -> Parts:
         """Write the buckets that hold the keys in ``touched``; all others stay where they are.
 

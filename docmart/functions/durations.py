@@ -24,12 +24,13 @@ def micros_between(start: Column, end: Column) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """(end - start) in minutes, rounded half away from zero to two places.
 
-    NULL if either side is NULL; negative spans stay negative. The decimal
+    NULL if either side is NULL, and for spans of over 190 years, which the column
+    can't hold; negative spans stay negative. The decimal
     quotient keeps nine places, far below the 1/60,000,000 spacing of
     microsecond inputs, so the final rounding is exact.
     """
     micros = micros_between(start, end).cast("decimal(20,0)")
-    return F.round(micros / F.lit(_MICROS_PER_MINUTE), 2).cast(MINUTES)
+    return F.round(micros / F.lit(_MICROS_PER_MINUTE), 2).try_cast(MINUTES)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

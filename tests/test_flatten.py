@@ -54,3 +54,10 @@ def test_ids_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
+
+
+def test_sessions_without_an_end_date_have_no_duration(spark):
+    ends = [ts("9999-12-31T00:00:00Z"), ts("2026-01-01T00:01:00Z")]
+    rows = [(f"s{i}", "u1", ts("2026-01-01T00:00:00Z"), end, None, None, None) for i, end in enumerate(ends)]
+    found = flatten.user_sessions(frame(spark, "session_docs", rows)).collect()
+    assert [str(r.session_duration_minutes) for r in found] == ["None", "1.00"]

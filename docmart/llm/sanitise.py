@@ -5,7 +5,8 @@ of a text can reveal the same person even when the identifier is gone. How stron
 a term reveals an identifier is the information they share over the corpus: their
 pointwise mutual information, as a part of the information in the identifier itself.
 At 1 the term occurs only together with it. Both are counted over whole texts, copies
-of a text once, and only where chance hardly explains how often they meet. Terms over a first threshold are replaced
+of a text once, and only where chance hardly explains how often they meet. Short names
+and customer numbers are terms like any other. Terms over a first threshold are replaced
 by a general placeholder, those over a second one are removed.
 """
 
@@ -88,7 +89,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for start, _, end in [*spans, (len(text), 0, len(text))]:
                     words.update(_TERM.findall(text[at:start].translate(_LOWER)))
                     at = max(at, end)
-                terms = sorted(t for t in words if len(t) > 2 and not t.isdigit())
+                terms = sorted(words)
                 hashes = hash_words(terms, NOT_ALPHANUMERIC).view(np.int64)
                 found = scan_words(pa.array([text])).hashes
                 minima = mix(combine(found, min(5, len(found))) ^ _SEEDS[:, None]).min(axis=1).view(np.int64)

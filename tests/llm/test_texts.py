@@ -80,7 +80,7 @@ def test_terms_that_disclose(spark):
 
 def test_terms_far_from_rare_or_signed_identifiers(spark):
     # invented people: one is named far from an address seen twice, the other in a fixed signature
-    noise = [f"plain{i} text{i} about nothing at all" for i in range(300)]
+    noise = [f"plain{i} text{i} on nothing at all" for i in range(300)]
     far = [f"quibbix {' '.join(f'{w}{i}' for i in range(40))} qu@example.com" for w in ("red", "blue")]
     signed = [f"letter{i} on matter{i} regards zorblatt zo@example.com phone" for i in range(20)]
     edited = [f"{' '.join(f'same{i}' for i in range(60))} ed@example.com {end}" for end in ("first", "second")]
@@ -92,6 +92,17 @@ def test_terms_far_from_rare_or_signed_identifiers(spark):
     assert all(rows[324 + i] == edited[i].replace("ed@example.com", "<EMAIL>") for i in range(2))
 
 
+def test_short_names_and_numbers_disclose(spark):
+    # an invented person, known by a name of two letters and a customer number
+    noise = [f"order {i} of item {i + 1000} is on its way to us" for i in range(300)]
+    told = [f"{w}{w} to Li at li@example.com is {w}er 48213 {w}ly" for w in ("green", "quick", "small", "loud", "new", "old")]
+    docs = spark.createDataFrame(list(enumerate(noise + told)), "doc_id long, text string")
+    rows = {r.doc_id: r.sanitised for r in with_sanitised(docs, remove_at=2.0).collect()}
+    assert all(rows[i] == noise[i] for i in range(300))
+    for i in range(300, 306):
+        assert "Li " not in rows[i] and "48213" not in rows[i] and " to <TERM>" in rows[i] and " is " in rows[i]
+
+
 def test_fingerprints(spark, small_docs):
     for docs in (small_docs, odd_documents(spark).dropDuplicates(["doc_id"]), small_docs.limit(1)):
         rows = docs.select("doc_id", "text").collect()

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docmart.functions.digests import row_hash
 from docmart.operators.events import member_text, parse_event_lines
-from docmart.schemas import DOCUMENT_SPECS, FOREIGN_KEYS, CollectionSpec
+from docmart.schemas import DOCUMENT_SPECS, FOREIGN_KEYS, TABLE_SOURCES
 
 REQUIRED_COLUMNS = ("collection", "doc_key", "field", "occurrences")
 UNIQUE_COLUMNS = ("collection", "key_value", "copies", "versions")
@@ -29,16 +30,6 @@ def _null_elements(array: Column) -> Column:
     return F.coalesce(F.size(F.filter(array, lambda x: x.isNull())), F.lit(0))
 
 
-def _count_violations(docs: DataFrame, collection: str, doc_key: Column, found: list[Column]) -> DataFrame:
-    rows = docs.select(
-        doc_key.cast("string").alias("doc_key"),
-        F.explode(F.filter(F.array(*found), lambda v: v["n"] > 0)).alias("_v"),
-    )
-    return rows.groupBy("doc_key", F.col("_v.field").alias("field")).agg(
-        F.sum("_v.n").alias("occurrences")
-    ).select(F.lit(collection).alias("collection"), "doc_key", "field", "occurrences")
-
-
 def _null_field(name: str):
     return lambda x: x.isNotNull() & x[name].isNull()
 
@@ -47,51 +38,57 @@ def _getter(name: str):
     return lambda x: x[name]
 
 
+def _missing_values(collection: str) -> Column:
+    """What one document lacks, as an array of (field, n)."""
+    if collection == "event_lines":
+        obj = F.col("is_object")
+        found = [_violation("body", (~obj).cast("int"))]
+        for name in ("event_id", "timestamp", "event_type"):
+            found.append(_violation(name, (obj & (F.col(f"{name}_state") == "missing")).cast("int")))
+    else:
+        spec = DOCUMENT_SPECS[collection]
+        found = [_violation(c, F.col(c).isNull().cast("int")) for c in spec.required]
+        for child in spec.children:
+            arr = F.col(child.array)
+            found.append(_violation(f"{child.array}[]", _null_elements(arr)))
+            for _, src in child.columns:
+                if src is not None:
+                    inner = F.filter(arr, _null_field(src))
+                    found.append(_violation(f"{child.array}[].{src}", F.coalesce(F.size(inner), F.lit(0))))
+    return F.filter(F.array(*found), lambda v: v["n"] > 0)
+
+
+def _prepared(collection: str, docs: DataFrame) -> tuple[DataFrame, Column]:
+    """The documents as the checks read them, and their key as text."""
+    if collection == "event_lines":
+        return parse_event_lines(docs), F.col("ingest_seq").cast("string")
+    return docs, F.col(DOCUMENT_SPECS[collection].key).cast("string")
+
+
 def required_field_violations(collection: str, docs: DataFrame) -> DataFrame:
     """Missing or NULL required fields and NULL array elements of documents."""
-    if collection == "event_lines":
-        return _required_event_fields(docs)
-    spec = DOCUMENT_SPECS[collection]
-    found = [_violation(c, F.col(c).isNull().cast("int")) for c in spec.required]
-    for child in spec.children:
-        arr = F.col(child.array)
-        found.append(_violation(f"{child.array}[]", _null_elements(arr)))
-        for _, src in child.columns:
-            if src is not None:
-                inner = F.filter(arr, _null_field(src))
-                found.append(
-                    _violation(f"{child.array}[].{src}", F.coalesce(F.size(inner), F.lit(0)))
-                )
-    return _count_violations(docs, collection, F.col(spec.key), found)
-
-
-def _required_event_fields(lines: DataFrame) -> DataFrame:
-    parsed = parse_event_lines(lines)
-    obj = F.col("is_object")
-    found = [_violation("body", (~obj).cast("int"))]
-    for name, state in (
-        ("event_id", "event_id_state"),
-        ("timestamp", "timestamp_state"),
-        ("event_type", "event_type_state"),
-    ):
-        found.append(_violation(name, (obj & (F.col(state) == "missing")).cast("int")))
-    return _count_violations(parsed, "event_lines", F.col("ingest_seq"), found)
+    source, doc_key = _prepared(collection, docs)
+    rows = source.select(doc_key.alias("doc_key"), F.explode(_missing_values(collection)).alias("_v"))
+    return rows.groupBy("doc_key", F.col("_v.field").alias("field")).agg(
+        F.sum("_v.n").alias("occurrences")
+    ).select(F.lit(collection).alias("collection"), "doc_key", "field", "occurrences")
 
 
 def duplicate_keys(collection: str, docs: DataFrame) -> DataFrame:
     """Keys held by two or more documents, with their number of versions.
 
-    The distinct count runs as a two-level aggregate keyed first by
-    (key, document), so a key with many copies is spread over many tasks.
+    The distinct count runs as a two-level aggregate keyed first by key and
+    content, so a key with many copies is spread over many tasks. Two 64-bit hashes
+    stand for the content, so that the documents themselves aren't shuffled.
     """
     if collection == "event_lines":
         parsed = parse_event_lines(docs).where(F.col("event_id_state") == "ok")
-        key, content = F.col("event_id"), F.col("body")
+        key, content = F.col("event_id"), parsed.select("body").schema
     else:
-        key = F.col(DOCUMENT_SPECS[collection].key)
-        content = F.struct(*[F.col(c) for c in docs.columns])
+        key, content = F.col(DOCUMENT_SPECS[collection].key), docs.schema
         parsed = docs.where(key.isNotNull())
-    per_version = parsed.groupBy(key.alias("key_value"), content.alias("_doc")).agg(
+    hashes = [row_hash(content, seed).alias(f"_hash_{seed}") for seed in (0, 1)]
+    per_version = parsed.groupBy(key.alias("key_value"), *hashes).agg(
         F.count(F.lit(1)).alias("_copies")
     )
     per_key = per_version.groupBy("key_value").agg(
@@ -108,7 +105,7 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for child, (parent, key) in FOREIGN_KEYS.items():
         if child not in tables or parent not in tables:
             continue
-        parents = tables[parent].select(key).where(F.col(key).isNotNull()).distinct()
+        parents = tables[parent].select(key).where(F.col(key).isNotNull())
         orphans = tables[child].join(parents, key, "left_anti").select(
             F.lit(child).alias("table_name"), F.col("id"), F.col(key).alias("parent_key")
         )
@@ -143,19 +140,13 @@ def _element_violations(field: str, array: Column, limit: int, getter=None) -> C
     )
 
 
-def length_violations(collection: str, docs: DataFrame) -> DataFrame:
-    """String values longer than their column's limit, trailing spaces ignored."""
+def _too_long_values(collection: str) -> Column:
+    """The values of one document that exceed their limit, as an array of (field, len)."""
+    scalars, arrays = [], []
     if collection == "event_lines":
-        parsed = parse_event_lines(docs)
-        doc_key = F.col("ingest_seq")
         scalars = [_length_violation(f, F.col(f), 50) for f in ("event_id", "event_type")]
-        arrays: list[Column] = []
-        source = parsed
     else:
-        spec: CollectionSpec = DOCUMENT_SPECS[collection]
-        doc_key = F.col(spec.key)
-        scalars, arrays = [], []
-        for path, limit in spec.length_limits:
+        for path, limit in DOCUMENT_SPECS[collection].length_limits:
             if "[]" not in path:
                 scalars.append(_length_violation(path, F.col(path), limit))
             else:
@@ -163,18 +154,55 @@ def length_violations(collection: str, docs: DataFrame) -> DataFrame:
                 inner = inner.lstrip(".")
                 getter = _getter(inner) if inner else None
                 arrays.append(_element_violations(path, F.col(array), limit, getter))
-        source = docs
     empty = F.array().cast("array<struct<field:string,len:int>>")
-    everything = F.concat(
+    return F.concat(
         F.filter(F.array(*scalars), lambda v: v.isNotNull()) if scalars else empty,
         *arrays,
     )
-    rows = source.select(doc_key.cast("string").alias("doc_key"), F.explode(everything).alias("_v"))
+
+
+def length_violations(collection: str, docs: DataFrame) -> DataFrame:
+    """String values longer than their column's limit, trailing spaces ignored."""
+    source, doc_key = _prepared(collection, docs)
+    rows = source.select(doc_key.alias("doc_key"), F.explode(_too_long_values(collection)).alias("_v"))
     return rows.groupBy("doc_key", F.col("_v.field").alias("field")).agg(
         F.max("_v.len").cast("int").alias("max_length"), F.count(F.lit(1)).alias("occurrences")
     ).select(F.lit(collection).alias("collection"), *LENGTH_COLUMNS[1:])
 
 
+def document_problems(collection: str, docs: DataFrame) -> DataFrame:
+    """Missing and too long values of all documents, found in one pass without a shuffle.
+
+    Returns check_name (``required_fields`` or ``length_limits``), doc_key, field, n and
+    max_length (null for missing values). A document's values of one field may take
+    several rows; ``sum_problems`` puts them together.
+    """
+    source, doc_key = _prepared(collection, docs)
+    missing = F.transform(
+        _missing_values(collection),
+        lambda v: F.struct(
+            F.lit("required_fields").alias("check_name"), v["field"].alias("field"),
+            v["n"].alias("n"), F.lit(None).cast("int").alias("max_length"),
+        ),
+    )
+    too_long = F.transform(
+        _too_long_values(collection),
+        lambda v: F.struct(
+            F.lit("length_limits").alias("check_name"), v["field"].alias("field"),
+            F.lit(1).cast("long").alias("n"), v["len"].alias("max_length"),
+        ),
+    )
+    rows = source.select(doc_key.alias("doc_key"), F.explode(F.concat(missing, too_long)).alias("_p"))
+    return rows.select("doc_key", "_p.*")
+
+
+def sum_problems(problems: DataFrame, *by: str) -> DataFrame:
+    """One row per check, document key and field: what the two single checks return."""
+    return problems.groupBy(*by, "check_name", "doc_key", "field").agg(
+        F.max("max_length").alias("max_length"), F.sum("n").alias("occurrences")
+    )
+
+
 def value_type_violations(lines: DataFrame) -> DataFrame:
     """Event fields present with a value that cannot become the column type."""
     parsed = parse_event_lines(lines).where("is_object")
@@ -190,30 +218,23 @@ def value_type_violations(lines: DataFrame) -> DataFrame:
     return rows.select("ingest_seq", "field", as_written("body", "field").alias("raw_value"))
 
 
+def source_measures(collection: str) -> list[Column]:
+    """Aggregates over a collection, named by table: the rows that each should get."""
+    measures = []
+    for table, (source, array) in TABLE_SOURCES.items():
+        if source == collection:
+            rows = F.count(F.lit(1)) if array is None else F.sum(F.coalesce(F.size(array), F.lit(0)))
+            measures.append(F.coalesce(rows, F.lit(0)).cast("long").alias(table))
+    return measures
+
+
 def source_counts(collections: dict[str, DataFrame]) -> DataFrame:
     """Rows each target table should get: documents, or summed array sizes."""
-    from docmart.schemas import TABLE_SOURCES
-
     parts = []
     for collection, docs in collections.items():
-        measures = []
-        names = []
-        for table, (source, array) in TABLE_SOURCES.items():
-            if source != collection:
-                continue
-            names.append(table)
-            if array is None:
-                measures.append(F.count(F.lit(1)))
-            else:
-                measures.append(F.coalesce(F.sum(F.coalesce(F.size(array), F.lit(0))), F.lit(0)))
-        agg = docs.agg(*[m.cast("long").alias(n) for m, n in zip(measures, names)])
-        parts.append(
-            agg.select(
-                F.explode(
-                    F.array(*[F.struct(F.lit(n).alias("table_name"), F.col(n).alias("source_rows")) for n in names])
-                ).alias("_c")
-            ).select("_c.*")
-        )
+        agg = docs.agg(*source_measures(collection))
+        pairs = [F.struct(F.lit(n).alias("table_name"), F.col(n).alias("source_rows")) for n in agg.columns]
+        parts.append(agg.select(F.explode(F.array(*pairs)).alias("_c")).select("_c.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

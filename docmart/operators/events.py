@@ -94,8 +94,11 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     Output columns: the input columns, ``is_object``, the four event_logs
     columns and ``<field>_state`` for each field (``ok``, ``missing`` or
     ``invalid``; JSON null counts as missing). Lets the session's VARIANT parser
-    accept repeated member names from then on.
+    accept repeated member names from then on. Records that are parsed already come
+    back as they are, so several checks can share one stored parse.
     """
+    if "is_object" in lines.columns:
+        return lines
     # an object that repeats a member name is still an object; its last value counts
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(F.col("body"))

@@ -8,13 +8,13 @@ published together with one log row, or not at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.operators import checks, flatten, marts, validation, versions
 from docmart.functions.durations import minutes_between
-from docmart.operators.events import event_logs
+from docmart.operators.events import event_logs, parse_event_lines
 from docmart.plans.quality import COLLECTIONS, read_all
 from docmart.schemas import (
     COLLECTION_SCHEMAS,
@@ -58,32 +58,60 @@ def build_tables(collections: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {t: tables[t] for t in TABLE_ORDER if t in tables}
 
 
-def write_attempt(wh: Warehouse, tables: dict[str, DataFrame], run_id: str) -> None:
-    """Write every table of one attempt under ``run_id`` (parents first)."""
-    for name in TABLE_ORDER:
-        if name in tables:
-            wh.write_run(name, tables[name], run_id)
+def write_attempt(wh: Warehouse, tables: dict[str, DataFrame], run_id: str) -> dict[str, int]:
+    """Write every table of one attempt under ``run_id`` (parents first); returns their row counts."""
+    return {name: wh.write_run(name, tables[name], run_id) for name in TABLE_ORDER if name in tables}
+
+
+def store_parsed_events(lines: DataFrame) -> DataFrame:
+    """Parse the event records once, for the event table and all checks that read them."""
+    spark = lines.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < tasks:  # a single small file would be parsed by one task
+        lines = lines.repartition(tasks)
+    path = f"{work_dir(spark, 'parsed_events')}/rows"
+    parsed = parse_event_lines(lines)
+    parsed.write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
 
 
 def read_attempt(wh: Warehouse, run_id: str | None) -> dict[str, DataFrame]:
     return {t: wh.read_run(t, TABLE_SCHEMAS[t], run_id) for t in TABLE_ORDER}
 
 
-def findings(collections: dict[str, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
-    """Every check finding of a load attempt, in one report schema.
+def _document_findings(collections: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """Missing and too long values, and the rows that each table should get.
+
+    One pass over each collection finds the values, writes them and counts on the way.
+    """
+    parts, source_rows = [], {}
+    for name, docs in collections.items():
+        sizes = Observation()
+        path = f"{work_dir(docs.sparkSession, 'document_problems')}/rows"
+        problems = checks.document_problems(name, docs.observe(sizes, *checks.source_measures(name)))
+        problems.write.parquet(path)
+        source_rows |= sizes.get
+        stored = docs.sparkSession.read.schema(problems.schema).parquet(path)
+        parts.append(stored.withColumn("scope", F.lit(name)))
+    found = checks.sum_problems(_union(parts), "scope").select(
+        "check_name", "scope", "doc_key", "field", F.col("max_length").cast("string").alias("detail"), "occurrences"
+    )
+    return found, source_rows
+
+
+def findings(
+    collections: dict[str, DataFrame], written: dict[str, DataFrame], written_rows: dict[str, int]
+) -> list[DataFrame]:
+    """Every check finding of a load attempt, in one report schema, by check.
 
-    Document checks read the collections; the foreign-key check and the count
-    reconciliation read the tables as they were written.
+    They are apart because Spark plans a union of them all anew after each of its stages.
+    Document checks read the collections; the foreign-key check reads the tables as they
+    were written, and ``written_rows`` has their sizes.
     """
     s = F.col
-    parts = []
+    found, source_rows = _document_findings(collections)
+    parts = [found]
     for name, docs in collections.items():
-        parts.append(
-            checks.required_field_violations(name, docs).select(
-                F.lit("required_fields").alias("check_name"), s("collection").alias("scope"),
-                "doc_key", "field", F.lit(None).cast("string").alias("detail"), "occurrences",
-            )
-        )
         parts.append(
             checks.duplicate_keys(name, docs).select(
                 F.lit("unique_keys").alias("check_name"), s("collection").alias("scope"),
@@ -92,12 +120,6 @@ def findings(collections: dict[str, DataFrame], written: dict[str, DataFrame]) -
                 s("copies").alias("occurrences"),
             )
         )
-        parts.append(
-            checks.length_violations(name, docs).select(
-                F.lit("length_limits").alias("check_name"), s("collection").alias("scope"),
-                "doc_key", "field", s("max_length").cast("string").alias("detail"), "occurrences",
-            )
-        )
     parts.append(
         checks.rating_out_of_range(collections["review_docs"]).select(
             F.lit("rating_range").alias("check_name"), F.lit("review_docs").alias("scope"),
@@ -119,31 +141,25 @@ def findings(collections: dict[str, DataFrame], written: dict[str, DataFrame]) -
             s("id").cast("string").alias("detail"), F.lit(1).cast("long").alias("occurrences"),
         )
     )
-    counts = checks.reconcile(checks.source_counts(collections), checks.table_counts(written))
-    parts.append(
-        counts.where(~F.col("matched")).select(
-            F.lit("reconcile_counts").alias("check_name"), s("table_name").alias("scope"),
-            F.lit(None).cast("string").alias("doc_key"), F.lit(None).cast("string").alias("field"),
-            F.format_string("source=%d target=%d", "source_rows", "target_rows").alias("detail"),
-            F.lit(1).cast("long").alias("occurrences"),
-        )
-    )
-    return _union(parts)
-
-
-def _visible_counts(wh: Warehouse) -> DataFrame:
-    return checks.table_counts(read_attempt(wh, wh.published_run())).select(
-        "table_name", F.col("target_rows").alias("rows_visible")
-    )
+    unequal = [
+        ("reconcile_counts", table, None, None, f"source={n} target={written_rows[table]}", 1)
+        for table, n in source_rows.items()
+        if n != written_rows[table]
+    ]
+    parts.append(found.sparkSession.createDataFrame(unequal, FINDINGS_SCHEMA))
+    return parts
 
 
-def _reload_result(wh: Warehouse, run_id: str, published: bool) -> DataFrame:
-    built = checks.table_counts(read_attempt(wh, run_id)).select(
-        "table_name", F.col("target_rows").alias("rows_built")
-    )
-    return built.join(_visible_counts(wh), "table_name").select(
-        "table_name", "rows_built", "rows_visible", F.lit(published).alias("published")
-    )
+def _reload_result(wh: Warehouse, built: dict[str, int], published: bool) -> DataFrame:
+    """One row per table; rows are counted again only where readers still see an earlier run."""
+    visible = dict.fromkeys(built, 0)
+    run_id = wh.published_run()
+    if published:
+        visible = built
+    elif run_id is not None:
+        visible = {r.table_name: r.target_rows for r in checks.table_counts(read_attempt(wh, run_id)).collect()}
+    rows = [(table, n, visible[table], published) for table, n in built.items()]
+    return wh.spark.createDataFrame(rows, "table_name string, rows_built long, rows_visible long, published boolean")
 
 
 def _set_aside_unreadable_lines(wh: Warehouse, data_dir: str, run_id: str) -> None:
@@ -164,17 +180,18 @@ def run_full_reload(
     collections = read_all(spark, data_dir)
     run_id = new_run_id()
     _set_aside_unreadable_lines(wh, data_dir, run_id)
-    write_attempt(wh, build_tables(collections), run_id)
-    written = read_attempt(wh, run_id)
+    collections["event_lines"] = store_parsed_events(collections["event_lines"])
+    built = write_attempt(wh, build_tables(collections), run_id)
     report_path = f"{wh.root}/reports/checks/run_id={run_id}"
-    findings(collections, written).write.mode("overwrite").parquet(report_path)
+    for part in findings(collections, read_attempt(wh, run_id), built):
+        part.write.mode("append").parquet(report_path)
     if resumed:
         attempts = spark.createDataFrame([(r,) for r in resumed], "stopped_run string")
         attempts.write.mode("overwrite").parquet(f"{wh.root}/reports/stopped_attempts/run_id={run_id}")
     clean = spark.read.schema(FINDINGS_SCHEMA).parquet(report_path).limit(1).count() == 0
     if clean:
         wh.publish(run_id)
-    return _reload_result(wh, run_id, clean)
+    return _reload_result(wh, built, clean)
 
 
 def full_reload(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,17 @@ def new_run_id() -> str:
     return f"{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
 
 
+def write_counted(df: DataFrame, path: str, *measures: Column) -> dict[str, int]:
+    """Write ``df`` as Parquet and return aggregates over its rows, taken on the way.
+
+    The tasks that write the files also count, so a task that runs again after its
+    executor is lost counts once.
+    """
+    seen = Observation()
+    df.observe(seen, *measures).write.mode("overwrite").parquet(path)
+    return seen.get
+
+
 class Warehouse:
     """Tables under ``root`` that are published together, one run at a time."""
 
@@ -97,9 +108,12 @@ class Warehouse:
         return p.getFileSystem(conf).exists(p)
 
     # writing -------------------------------------------------------------
-    def write_run(self, table: str, df: DataFrame, run_id: str) -> None:
-        """Write one table of a run; rewriting the same run replaces it whole."""
-        df.write.mode("overwrite").parquet(self.run_path(table, run_id))
+    def write_run(self, table: str, df: DataFrame, run_id: str) -> int:
+        """Write one table of a run; rewriting the same run replaces it whole.
+
+        Returns the number of rows, counted while they are written.
+        """
+        return write_counted(df, self.run_path(table, run_id), F.count(F.lit(1)).alias("rows"))["rows"]
 
     def replace_rows(
         self,

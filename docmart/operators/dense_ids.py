@@ -31,6 +31,7 @@ def with_dense_id(
     order_by: list[Column],
     id_col: str = "id",
     num_partitions: int | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Prepend ``id_col`` numbering the rows 1..N in ``order_by`` order.
 
@@ -40,7 +41,7 @@ def with_dense_id(
     """
     checkpoint_root(df.sparkSession)
     parts = num_partitions or _partition_count(df)
-    columns = df.columns
+    columns = keep or df.columns
     ranged = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
     tagged = ranged.select(
         *columns,

@@ -88,8 +88,7 @@ def child_table(docs: DataFrame, spec: CollectionSpec, child: ChildSpec) -> Data
     rows = child_rows(docs, spec.key, child)
     ties = [F.col(c).asc_nulls_first() for c in rows.columns if c.startswith("_t_")]
     order = [F.col(spec.key).asc_nulls_first(), *ties, F.col("_fp"), F.col("_row"), F.col("_pos")]
-    numbered = with_dense_id(rows, order)
-    return numbered.select("id", spec.key, *[out for out, _ in child.columns])
+    return with_dense_id(rows, order, keep=[spec.key, *[out for out, _ in child.columns]])
 
 
 def _child(spec: CollectionSpec, table: str) -> ChildSpec:

@@ -197,3 +197,26 @@ def test_licences(spark, small_docs):
     labels = {r.doc_id: r.labels for r in scan_licences(made).collect()}
     assert labels == {1: "apache,mit", 2: "", 3: "apache,apache-2.0", 4: "", 5: "all-rights-reserved", 6: ""}
     assert scan_licences(no_documents(spark)).count() == 0
+
+
+def test_notices_with_words_added_or_left_out(spark):
+    # texts made up for the test
+    texts = {
+        "Licensed under the Apache License 2.0": "apache,apache-2.0",
+        "Licensed under the Apache Software License, Version 2.0": "",
+        "Permission is hereby granted, entirely free of charge, to any person": "mit-terms",
+        "Permission is hereby granted to Jane": "",
+        "free of charge is the permission that is hereby granted": "",
+        "under the General Public License, at least version 3": "gpl,gpl-3.0",
+        "under the General Public License. The second edition of the book is version 3": "gpl",
+        "Redistribution and use of it in source and binary forms": "bsd-terms",
+        "licensed under CC BY-NC 4.0": "cc-by-nc-4.0",
+        "licensed under CC BY 4.0": "cc-by-4.0",
+        "free software: redistribute it or modify it under the terms of the GNU General Public License": "gpl,gpl-terms",
+        "free software is what many people like, and it often comes under the GNU General Public License": "gpl",
+        "free software; you can redistribute it and/or modify it under the terms of the General Public License": "gpl,gpl-terms",
+    }
+    # a key phrase that one text ends with and the next begins with is in neither
+    rows = list(enumerate([*texts, "all rights", "reserved"]))
+    found = {r.doc_id: r.labels for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert found == dict(enumerate([*texts.values(), "", ""]))

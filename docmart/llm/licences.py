@@ -53,7 +53,7 @@ NOTICES = (
         "gpl-terms",
         "this program is free software you can redistribute it and or modify it under the terms of the gnu "
         "general public license as published by the free software foundation",
-        ("free software", "general public license"),
+        ("free software", "redistribute it", "general public license"),
     ),
     Notice(
         "bsd-terms",

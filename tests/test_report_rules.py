@@ -130,6 +130,21 @@ def test_near_duplicate_reviews_have_their_exact_similarity(spark):
     assert pairs == {("r1", "r3"): 38 / 39, ("r2", "r3"): 38 / 39}
 
 
+def test_near_duplicate_reviews_are_joined_without_their_shingles(spark):
+    """A side of a join may be broadcast, which holds it in memory whole."""
+    reviews = frame(spark, "review_docs", [("r1", "u1", "p1", "some words", 5, "pending", None, _at(1))])
+    plans, joins = [near_duplicate_pairs(reviews)._jdf.queryExecution().optimizedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        inputs = [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.nodeName() == "Join":
+            joins += 1
+            types = [c.output().apply(i).dataType().typeName() for c in inputs for i in range(c.output().size())]
+            assert "array" not in types
+        plans += inputs
+    assert joins
+
+
 def test_sketches_are_exact_on_few_pages(spark):
     visit = lambda user, *pages: ("s", user, _at(1), None, None, list(pages), None)
     sessions = frame(spark, "session_docs", [visit("u1", "/a", "/a", None, "/b"), visit("u1", "/b"), visit("u2"), visit("u3", "/a")])

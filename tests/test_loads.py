@@ -1,6 +1,8 @@
 """Reloads publish all tables or none; marts, erasure and upserts behave."""
 
+from docmart.operators.validation import split_documents
 from docmart.plans import loads
+from docmart.sources.collections import read_collection
 from docmart.sources.warehouse import Warehouse
 from tests.fixtures import write_clean_folder
 
@@ -22,6 +24,14 @@ def test_clean_reload_publishes_then_dirty_reload_keeps_it(spark, scratch_dir, s
     assert dirty["user_sessions"][1] == 5  # readers still see the clean run
 
 
+def test_documents_are_read_and_judged_once(spark, scratch_dir):
+    write_clean_folder(spark, scratch_dir)
+    docs = read_collection(spark, scratch_dir, "session_docs")
+    given = set(docs.inputFiles())
+    for part in split_documents("session_docs", docs):
+        assert part.inputFiles() and not given & set(part.inputFiles())
+
+
 def test_resume_after_stopped_attempt(spark, scratch_dir):
     data = f"{scratch_dir}/clean"
     write_clean_folder(spark, data)

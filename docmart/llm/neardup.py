@@ -177,6 +177,17 @@ def _shared_between(sets: DataFrame) -> np.ndarray:
     return table
 
 
+def _parities(shingles: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` sets, whether an odd number of its shingles falls on each of 512 bits.
+
+    A shingle that only one of two sets has changes one bit, and common ones none, so two
+    sets differ in at least as many shingles as in bits.
+    """
+    spots = row * _BITS + (shingles >> 40 & _BITS - 1)
+    odd = (np.bincount(spots, minlength=n * _BITS) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(n, _BITS), axis=1).view(np.int64)
+
+
 def _with_prefixes(often: np.ndarray, percent: int):
     """List the shingles of each set that can be the first one it shares with a set alike enough.
 
@@ -189,6 +200,7 @@ def _with_prefixes(often: np.ndarray, percent: int):
                 lists = part.column("shingles")
                 shingles, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
                 row = np.repeat(np.arange(len(sizes)), sizes)
+                parities = _parities(shingles, row, len(sizes))
                 counts = often[shingles & SIEVE_MASK]
                 order = np.lexsort((shingles, counts, row))
                 left = np.cumsum(sizes)[row] - np.arange(len(row))  # shingles from this one on
@@ -196,9 +208,8 @@ def _with_prefixes(often: np.ndarray, percent: int):
                 chosen = (counts[order] > 0) & (100 * most >= percent * sizes[row])
                 row, columns = row[chosen], [shingles[order][chosen], most[chosen]]
                 own = part.select(["node", "component"]).take(pa.array(row)).columns
-                marks = np.frombuffer(b"".join(part.column("marks").to_pylist()), np.int64).reshape(-1, len(_MARKS))
                 yield pa.RecordBatch.from_arrays(
-                    [*own, pa.array(sizes[row]), *map(pa.array, columns), *map(pa.array, marks[row].T)],
+                    [*own, pa.array(sizes[row]), *map(pa.array, columns), *map(pa.array, parities[row].T)],
                     names=["node", "component", "size", "shingle", "most", *_MARKS],
                 )
 
@@ -222,10 +233,10 @@ def _in_cells(rows: DataFrame) -> DataFrame:
     return dealt.repartition("cell").sortWithinPartitions("cell", "size")
 
 
-def _meetings(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
+def _meetings(batches: Iterator[pa.RecordBatch], every: bool, percent: int = 75) -> Iterator[pa.RecordBatch]:
     """Pair the rows of each cell that belong to different components and can be alike enough.
 
-    For every two components only the pair with the most equal signature bytes is given, and
+    For every two components only the pair with the fewest unlike bits for its size is given, and
     whether there are others. With ``every``, each set counts as a component of its own here.
     """
     kept = None
@@ -241,7 +252,7 @@ def _meetings(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.Rec
         # the last cell may go on in the next batch
         whole = rows.shape[1] if batch is None else int(np.searchsorted(rows[0], rows[0, -1]))
         kept, (cells, sides, nodes, components, sizes, most) = rows[:, whole:], rows[:6, :whole]
-        marks = np.ascontiguousarray(rows[6:, :whole].T).view(np.uint8)
+        parities = np.ascontiguousarray(rows[6:, :whole].T).view(np.uint64)
         found, apart, first = [], 0, np.flatnonzero(most >= sizes)
         while len(first):
             apart += 1
@@ -252,16 +263,21 @@ def _meetings(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.Rec
             first, second = first[near], second[near]
             met = (most[second] >= sizes[first]) & (components[first] != components[second])
             met &= (sides[first] != sides[second]) | (sides[first] == 0)
-            found.append(_pairs(nodes, nodes if every else components, marks, first[met], second[met]))
+            one, other = first[met], second[met]
+            unlike = np.bitwise_count(parities[one] ^ parities[other]).sum(axis=1, dtype=np.int64)
+            both = sizes[one] + sizes[other]
+            # sets that differ in more shingles than this are not alike enough
+            can = (100 + percent) * unlike <= (100 - percent) * both
+            share = 1_000_000 * unlike[can] // both[can]
+            found.append(_pairs(nodes, nodes if every else components, share, one[can], other[can]))
         if found:
             yield _merged_pairs(np.concatenate(found, axis=1))
 
 
-def _pairs(nodes: np.ndarray, components: np.ndarray, marks: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Rows of component_a, component_b, unlike signature bytes, a, b and 0, in order of components."""
+def _pairs(nodes: np.ndarray, components: np.ndarray, unlike: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Rows of component_a, component_b, unlike, a, b and 0, in order of components."""
     swap = components[one] > components[other]
     one, other = np.where(swap, other, one), np.where(swap, one, other)
-    unlike = (marks[one] != marks[other]).sum(axis=1)
     return np.stack([components[one], components[other], unlike, nodes[one], nodes[other], np.zeros_like(one)])
 
 
@@ -277,7 +293,8 @@ def _merged_pairs(pairs: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(map(pa.array, best)), names=_PAIR_COLUMNS)
 
 
-_MARKS = [f"marks_{i}" for i in range(8)]  # eight signature bytes each
+_BITS = 512
+_MARKS = [f"marks_{i}" for i in range(_BITS // 64)]
 _CELL_COLUMNS = ["cell", "side", "node", "component", "size", "most", *_MARKS]
 _PAIR_COLUMNS = ["component_a", "component_b", "unlike", "a", "b", "others"]
 
@@ -286,11 +303,11 @@ def _between_components(sets: DataFrame, folder: str, percent: int, step: int, e
     """The pairs of sets from different components that can be alike enough: a, b, others.
 
     Without ``every`` it is the likeliest pair for every two components, and ``others`` is 1
-    if they have more. ``sets`` has columns node, component, shingles and marks.
+    if they have more. ``sets`` has columns node, component and shingles.
     """
     schema = "node long, component long, size long, shingle long, most long, " + ", ".join(f"{m} long" for m in _MARKS)
     prefixes = stored(sets.mapInArrow(_with_prefixes(_shared_between(sets), percent), schema), folder, f"prefixes-{step}")
-    met = _in_cells(prefixes).mapInArrow(partial(_meetings, every=every), ", ".join(f"{c} long" for c in _PAIR_COLUMNS))
+    met = _in_cells(prefixes).mapInArrow(partial(_meetings, every=every, percent=percent), ", ".join(f"{c} long" for c in _PAIR_COLUMNS))
     pair = F.struct("a", "b")
     best = met.groupBy("component_a", "component_b").agg(
         F.min(F.struct("unlike", "a", "b")).alias("best"),
@@ -388,10 +405,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = met.select("key", F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node")
     several = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = stored(members.join(several, "key", "left_semi").select("node", "component").distinct(), folder, "unsettled")
-    marks = nodes.select("node", F.substring("marks", 1, 8 * len(_MARKS)).alias("marks"))
     # one pair joins most components that belong together; only what stays apart is compared in full
     for step, every in ((2, False), (3, True)):
-        own = unsettled.join(sets, "node").join(marks, "node")
+        own = unsettled.join(sets, "node")
         pairs = stored(_between_components(own, folder, percent, step, every), folder, f"pairs-{step}")
         links = stored(_confirmed(pairs.select("a", "b"), sets, percent), folder, f"links-{step}")
         groups = _merged(groups, links, folder, step)

@@ -4,6 +4,7 @@ import os
 import re
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -128,6 +129,22 @@ def test_rows_of_a_cell_meet_once_and_across_batches():
     assert sorted(found) == [(10, 13, 0, 11, 13, 1), (13, 15, 0, 13, 15, 0)]
 
 
+def test_sets_with_too_many_different_shingles_are_not_paired():
+    # random sets: each two share a passage, but only neighbours of a pair are alike enough
+    random = np.random.default_rng(5)
+    draw = lambda n: random.integers(-(2**63), 2**63 - 1, n)
+    passage, sets = draw(60), []
+    for _ in range(40):
+        own = np.append(passage, draw(60))
+        sets += [own, np.append(own[:-8], draw(8))]
+    row = np.repeat(np.arange(len(sets)), 120)
+    bits = neardup._parities(np.concatenate(sets), row, len(sets))
+    head = [(1, 0, i, i, 120, 140) for i in range(len(sets))]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in [*zip(*head), *bits.T]], names=neardup._CELL_COLUMNS)
+    found = [(p["a"], p["b"]) for b in neardup._meetings(iter([batch]), True) for p in b.to_pylist()]
+    assert sorted(found) == [(i, i + 1) for i in range(0, 80, 2)]
+
+
 @pytest.mark.parametrize("partitions", [1, 8, 200])
 def test_bands_may_be_split_anywhere(spark, partitions):
     # made up: two texts that differ in one word, and a few others

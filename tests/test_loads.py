@@ -1,5 +1,6 @@
 """Reloads publish all tables or none; marts, erasure and upserts behave."""
 
+from docmart.operators.flatten import document_tables
 from docmart.operators.validation import split_documents
 from docmart.plans import loads
 from docmart.sources.collections import read_collection
@@ -32,6 +33,13 @@ def test_documents_are_read_and_judged_once(spark, scratch_dir):
         assert part.inputFiles() and not given & set(part.inputFiles())
 
 
+def test_child_tables_come_from_the_judged_documents(spark, scratch_dir):
+    write_clean_folder(spark, scratch_dir)
+    valid, _, _ = split_documents("session_docs", read_collection(spark, scratch_dir, "session_docs"))
+    for rows in document_tables("session_docs", valid).values():  # not sorted or stored again
+        assert set(rows.inputFiles()) == set(valid.inputFiles())
+
+
 def test_resume_after_stopped_attempt(spark, scratch_dir):
     data = f"{scratch_dir}/clean"
     write_clean_folder(spark, data)

@@ -9,6 +9,7 @@ from docmart.operators import events, reports
 from docmart.operators.approx import approx_distinct_pages_per_user, approx_top_pages
 from docmart.operators.similarity import near_duplicate_pairs
 from docmart.plans.quality import late_events_report
+from docmart.session import in_small_tasks
 from tests.fixtures import frame, ts
 
 
@@ -151,3 +152,17 @@ def test_sketches_are_exact_on_few_pages(spark):
     found = {r[0]: r[1] for r in approx_distinct_pages_per_user(sessions).collect()}
     assert (found["u1"], found["u3"]) == (2, 1)
     assert {r[0] for r in approx_top_pages(sessions).collect()} == {"/a", "/b"}
+
+
+def test_tasks_stay_small_as_rows_grow(spark):
+    tasks = [in_small_tasks(spark.range(n), "id", size=100).rdd.getNumPartitions() for n in (1_000, 4_000)]
+    assert tasks == [10, 40]
+
+
+def test_sessions_without_id_or_user_count_as_visits_only(spark):
+    docs = spark.createDataFrame(
+        [("s1", "u1", ["/a", "/a", None]), ("s1", "u2", ["/a"]), (None, None, ["/a", "/b"]), ("s2", "u1", None)],
+        "session_id string, user_id string, pages_visited array<string>",
+    )
+    got = {tuple(r) for r in reports.page_popularity(docs).collect()}
+    assert got == {("/a", 4, 1, 2), ("/b", 1, 0, 0)}

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmart.functions.digests import checksums
+from docmart.functions.digests import checksums, row_hash
 from docmart.operators import flatten, validation
 from docmart.operators.compare import surplus_rows
 from docmart.operators.events import parse_event_lines
 from docmart.schemas import DOCUMENT_SPECS, TABLE_ORDER, TABLE_SCHEMAS
-from docmart.session import checkpoint_root
+from docmart.session import work_dir
 from docmart.sources.warehouse import Parts, Warehouse, new_run_id
 
 _CHECKSUMS = T.StructType(
@@ -54,11 +54,17 @@ def _documents_of(collection: str, docs: DataFrame, keys: DataFrame) -> DataFram
     return _of_keys(parse_event_lines(docs), "event_id", keys, "left_semi").select(docs.columns)
 
 
-def _unshared(parts: Parts, other: Parts) -> Parts:
-    """The buckets of ``parts`` that ``other`` doesn't have from the same run."""
-    if parts.buckets != other.buckets:
-        return parts
-    return Parts(parts.buckets, {b: run for b, run in parts.stored_in.items() if other.stored_in.get(b) != run})
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = f"{work_dir(rows.sparkSession, name)}/rows"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _touched_keys(known: DataFrame, now: DataFrame) -> DataFrame:
+    """Keys whose checksums differ, or that only one side has."""
+    sums = T.StructType([f for f in _CHECKSUMS if f.name != "doc_key"])
+    digests = [row_hash(sums, seed).alias(name) for seed, name in enumerate(("_digest_a", "_digest_b"))]
+    return surplus_rows(known.select("doc_key", *digests), now.select("doc_key", *digests)).select("doc_key").distinct()
 
 
 def load_changed_documents(wh: Warehouse, collections: dict[str, DataFrame], buckets: int = 16) -> DataFrame:
@@ -73,17 +79,20 @@ def load_changed_documents(wh: Warehouse, collections: dict[str, DataFrame], buc
     Returns table_name, rows_before, rows_added, rows_removed, rows_after; rows compare by
     all columns but child ids.
     """
-    checkpoint_root(wh.spark)
     base, run_id = wh.published_run(), new_run_id()
     parts: dict[str, Parts] = {}
+    changes: dict[str, tuple[DataFrame, DataFrame]] = {}
     for name, docs in collections.items():
         state = f"checksums_{name}"
         wh.write_run(state, _key_checksums(name, docs), run_id)
         parts[state] = Parts(0, {0: run_id})
         known = wh.parts(state, base)
-        touched = surplus_rows(*(wh.read_parts(state, _CHECKSUMS, p) for p in (known, parts[state])))
-        touched = touched.select("doc_key").distinct().checkpoint()
-        changed = _documents_of(name, docs, touched).checkpoint()
+        now = wh.read_parts(state, _CHECKSUMS, parts[state])
+        if known.stored_in:
+            touched = _stored(_touched_keys(wh.read_parts(state, _CHECKSUMS, known), now), "touched_keys")
+            changed = _stored(_documents_of(name, docs, touched), "changed_documents")
+        else:  # every document is new
+            touched, changed = now.select("doc_key"), docs
         valid, invalid, _ = validation.split_documents(name, changed)
         if name == "event_lines":
             fresh = {"event_logs": ("event_id", valid)}
@@ -97,23 +106,27 @@ def load_changed_documents(wh: Warehouse, collections: dict[str, DataFrame], buc
             if "id" in schema.fieldNames():
                 top = wh.read_parts(table, schema, stored).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
                 rows = rows.withColumn("id", F.col("id") + F.lit(top))
+            rows = rows.select(schema.fieldNames())
             parts[table] = wh.replace_rows(
                 table, schema, touched.select(F.col("doc_key").alias(key)), key,
                 lambda old, key=key, touched=touched: _of_keys(old, key, touched, "left_anti"),
-                rows.select(schema.fieldNames()), stored, run_id, buckets,
+                rows, stored, run_id, buckets,
             )
+            replaced = wh.read_parts(table, schema, wh.parts(table, base))
+            if known.stored_in:  # else all stored rows are replaced
+                replaced = _of_keys(replaced, key, touched, "left_semi")
+            changes[table] = replaced, rows
     wh.take_over(run_id, parts)
     wh.publish(run_id)
-    return reduce(DataFrame.union, [_table_changes(wh, table, wh.parts(table, base), parts[table]) for table in TABLE_ORDER])
+    return reduce(DataFrame.union, [_table_changes(wh, t, *changes[t], wh.parts(t, base), parts[t]) for t in TABLE_ORDER])
 
 
-def _table_changes(wh: Warehouse, table: str, before: Parts, after: Parts) -> DataFrame:
-    """Rows of one table before and after, and those added and removed, from the buckets that were rewritten."""
+def _table_changes(wh: Warehouse, table: str, replaced: DataFrame, fresh: DataFrame, before: Parts, after: Parts) -> DataFrame:
+    """Rows of one table before and after, and those added and removed, from the rows of touched keys."""
     schema = TABLE_SCHEMAS[table]
     columns = [c for c in schema.fieldNames() if c != "id"]
-    old, new = (wh.read_parts(table, schema, p).select(columns) for p in (_unshared(before, after), _unshared(after, before)))
     surplus = F.col("surplus")
-    changes = surplus_rows(old, new).agg(
+    changes = surplus_rows(replaced.select(columns), fresh.select(columns)).agg(
         F.coalesce(F.sum(F.greatest(surplus, F.lit(0))), F.lit(0)).alias("rows_added"),
         F.coalesce(F.sum(F.greatest(-surplus, F.lit(0))), F.lit(0)).alias("rows_removed"),
     )

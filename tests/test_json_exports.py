@@ -6,7 +6,8 @@ from docmart.plans import loads
 from docmart.plans.imports import import_exports, rejected_path
 from docmart.schemas import COLLECTION_SCHEMAS
 from docmart.sources.collections import collection_path, export_path, read_collection
-from tests.fixtures import ts, write_clean_folder
+from docmart.sources.exports import round_trip_mismatches, write_collection_json
+from tests.fixtures import frame, tickets_rows, ts, write_clean_folder
 
 LINES = [
     '{"_id": {"$oid": "5f1"}, "ticket_id": "t1", "user_id": "ü1", "status": "open", "extra": [1, {"a": 2}],'
@@ -62,3 +63,12 @@ def test_reload_reads_exports_in_place_of_tables(spark, scratch_dir):
         assert rows.exceptAll(loads.read_published_tables(spark, f"{scratch_dir}/b", [name])[name]).isEmpty()
     lines = spark.read.parquet(f"{scratch_dir}/b/reports/unreadable_lines").collect()
     assert sorted((r.collection, r.line) for r in lines) == sorted((name, "[]") for name in COLLECTION_SCHEMAS)
+
+
+def test_read_back_is_compared_without_shuffling_documents(spark, scratch_dir):
+    tickets = frame(spark, "ticket_docs", tickets_rows())
+    write_collection_json(tickets.union(tickets.limit(1)), f"{scratch_dir}/tickets")
+    same, fewer = (round_trip_mismatches(spark, rows, f"{scratch_dir}/tickets", "ticket_docs") for rows in (tickets.union(tickets.limit(1)), tickets))
+    assert (same.first()[0], fewer.first()[0]) == (0, 1)
+    plan = same._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("messages" in line for line in plan.splitlines() if "Aggregate" in line)

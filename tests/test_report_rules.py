@@ -166,3 +166,10 @@ def test_sessions_without_id_or_user_count_as_visits_only(spark):
     )
     got = {tuple(r) for r in reports.page_popularity(docs).collect()}
     assert got == {("/a", 4, 1, 2), ("/b", 1, 0, 0)}
+
+
+def test_profiles_count_values_without_copying_rows(spark):
+    """Distinct counts of several columns would copy every row for each of them."""
+    parts = [frame(spark, name, []) for name in ("session_docs", "ticket_docs", "review_docs", "recommendation_docs")]
+    plan = reports.user_profile_summary(*parts)._jdf.queryExecution().sparkPlan().toString()
+    assert "Expand" not in plan

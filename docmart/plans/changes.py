@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions.digests import checksums
-from docmart.operators.marts import user_activity_from_documents
+from docmart.operators.marts import activity_tasks, user_activity_from_documents
 from docmart.sources.warehouse import Warehouse, new_run_id
 
 _MART, _STATE = "user_activity_mart", "user_checksums"
@@ -39,7 +39,7 @@ def refresh_changed_users(spark: SparkSession, sessions: DataFrame, root: str) -
     def of_touched(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(touched, rows.user_id.eqNullSafe(touched.of), how)
 
-    fresh = user_activity_from_documents(of_touched(sessions, "left_semi"))
+    fresh = user_activity_from_documents(of_touched(sessions, "left_semi"), activity_tasks(sessions))
     stored = wh.read_published(_MART, fresh.schema)
     wh.write_run(_MART, of_touched(stored, "left_anti").unionByName(fresh), run_id)
     wh.publish(run_id)

@@ -45,3 +45,10 @@ def test_exact_mean_does_not_round_twice(spark):
     df = spark.range(10_001).select(F.when(F.col("id") < 5000, F.lit(Decimal("0.01"))).otherwise(F.lit(Decimal("0.00"))).cast("decimal(10,2)").alias("x"))
     got = df.agg(exact_mean(F.sum("x"), F.count("x")).alias("m")).first().m
     assert got == Decimal("0.00")
+
+
+def test_mart_is_made_in_more_tasks_as_sessions_grow(spark, monkeypatch):
+    monkeypatch.setattr(marts, "_SESSIONS_IN_TASK", 10)
+    sessions = spark.range(200).selectExpr("concat('s', id) AS session_id", "concat('u', id % 50) AS user_id")
+    docs = frame(spark, "session_docs", sessions_rows()).limit(0).unionByName(sessions, allowMissingColumns=True)
+    assert marts.user_activity_from_documents(docs).rdd.getNumPartitions() == 20

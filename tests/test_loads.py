@@ -1,11 +1,14 @@
 """Reloads publish all tables or none; marts, erasure and upserts behave."""
 
+from docmart.operators import flatten, validation
 from docmart.operators.flatten import document_tables
 from docmart.operators.validation import split_documents
 from docmart.plans import loads
+from docmart.schemas import RECOMMENDATIONS
+from docmart.session import small_tasks
 from docmart.sources.collections import read_collection
 from docmart.sources.warehouse import Warehouse
-from tests.fixtures import write_clean_folder
+from tests.fixtures import frame, ts, write_clean_folder
 
 
 def _result(df):
@@ -83,3 +86,11 @@ def test_upsert_is_order_free(spark, scratch_dir, sf_small):
     cols = ["ticket_id", "updated_at", "status", "resolution_time_minutes"]
     assert a.select(cols).exceptAll(b.select(cols)).count() == 0
     assert a.count() == a.select("ticket_id").distinct().count()
+
+
+def test_documents_are_loaded_in_more_tasks_as_they_grow(spark, monkeypatch):
+    for module in (validation, flatten):
+        monkeypatch.setattr(module, "small_tasks", lambda rows: small_tasks(rows, size=10))
+    lists = frame(spark, "recommendation_docs", [(f"u{i}", ["p1", "p2"], ts("2026-01-01T00:00:00Z")) for i in range(400)])
+    for stored in (split_documents("recommendation_docs", lists)[0], flatten.ordered_documents(lists, RECOMMENDATIONS, RECOMMENDATIONS.children)):
+        assert stored.select("_part").distinct().count() > 30

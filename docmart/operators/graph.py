@@ -33,7 +33,7 @@ def page_rank(
     checkpoint_root(transitions.sparkSession)
     edges = transitions.select(
         F.col("from_page").alias("u"), F.col("to_page").alias("v"), F.col("transitions").cast("double").alias("t")
-    )
+    ).checkpoint(eager=True)  # so that the moves are made once
     out_weight = edges.groupBy("u").agg(F.sum("t").alias("w"))
     nodes = (
         edges.select(F.col("u").alias("page")).union(edges.select(F.col("v").alias("page"))).distinct()
